@@ -108,9 +108,14 @@ def score_texts(df: DataFrame, text_col: str, lexicon: Lexicon, out_col: str = "
             .otherwise(a["kind"])))
         .withColumn(vals, F.transform(F.col("_sx_ann"), lambda a: a["valence"]))
     )
-    cap_diff = (F.exists(F.col(toks), _is_all_caps)
-                & F.exists(F.col(toks), lambda t: ~_is_all_caps(t)))
-    but_pos = F.array_position(F.col(low), "but")
+    # Document-level facts are columns of their own, computed once per text
+    # rather than once per token inside the lambda.
+    staged = staged.withColumns({
+        "_sx_capdiff": F.exists(F.col(toks), _is_all_caps) & F.exists(F.col(toks), lambda t: ~_is_all_caps(t)),
+        "_sx_but": F.array_position(F.col(low), "but"),
+    })
+    cap_diff = F.col("_sx_capdiff")
+    but_pos = F.col("_sx_but")
     weights = F.array(*[F.lit(w) for w in DISTANCE_WEIGHTS])
 
     def valence(t: Column, i: Column) -> Column:
@@ -145,4 +150,4 @@ def score_texts(df: DataFrame, text_col: str, lexicon: Lexicon, out_col: str = "
     compound = F.round(s / F.sqrt(s * s + NORMALIZER), 4)
     return (staged.withColumn("_sx_s", total)
             .withColumn(out_col, F.when(F.size("_sx_v") == 0, F.lit(0.0)).otherwise(compound))
-            .drop(toks, low, "_sx_ann", kinds, vals, "_sx_v", "_sx_s"))
+            .drop(toks, low, "_sx_ann", kinds, vals, "_sx_v", "_sx_s", "_sx_capdiff", "_sx_but"))

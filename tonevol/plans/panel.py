@@ -13,16 +13,17 @@ from tonevol.functions.dates import calendar
 from tonevol.operators.fill import forward_fill
 from tonevol.plans.market import market_features
 from tonevol.plans.sentiment import (lexicon_of, news_sentiment_daily, post_candidates,
-                                     scored_articles, social_sentiment_daily)
+                                     scored_articles, scored_articles_of, social_sentiment_daily)
 from tonevol.sources.index_feeds import covid_trend_daily, fear_greed_daily, macro_daily
 from tonevol.sources.posts import choose_source, score_posts
+from tonevol.session import memo
 from tonevol.sources.tables import Tables
 
 CALENDAR_DAYS = 2192  # days from 2020-01-01 up to, not including, 2026-01-01
 
 
 def daily_sides(spark: SparkSession, tables: Tables, start: _dt.date = config.STUDY_START,
-                end: _dt.date = config.STUDY_END) -> DataFrame:
+                end: _dt.date = config.STUDY_END, scored_news: DataFrame | None = None) -> DataFrame:
     """All date-keyed side series on one calendar row per day.
 
     Every side has at most one row per calendar day, so this table is bounded
@@ -39,7 +40,9 @@ def daily_sides(spark: SparkSession, tables: Tables, start: _dt.date = config.ST
         social = social_sentiment_daily(spark, None, None, start, end)
     else:
         social = social_sentiment_daily(spark, score_posts(chosen[1], lexicon), chosen[0], start, end)
-    news = news_sentiment_daily(spark, scored_articles(tables, lexicon), start, end)
+    if scored_news is None:
+        scored_news = scored_articles(tables, lexicon)
+    news = news_sentiment_daily(spark, scored_news, start, end)
     sides = cal
     for side in (macro, covid, mood, social, news):
         sides = sides.join(F.broadcast(side), "date", "left")
@@ -96,8 +99,23 @@ def clean_report(panel: DataFrame) -> DataFrame:
         "rows_out", F.col("rows_in") - F.col("warmup_dropped") - F.col("duplicates_dropped"))
 
 
+def daily_sides_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar table of side series of a data folder, built once per session."""
+    return memo(spark, data_dir, "daily_sides", lambda: daily_sides(
+        spark, Tables(spark, data_dir), scored_news=scored_articles_of(spark, data_dir)))
+
+
+def panel_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assembled panel of a data folder, built once per session."""
+    def build() -> DataFrame:
+        tables = Tables(spark, data_dir)
+        return assemble_panel(market_features(tables.price_bars), daily_sides_of(spark, data_dir))
+    return memo(spark, data_dir, "panel", build)
+
+
 def clean_panel_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_panel(build_panel(spark, Tables(spark, data_dir)))
+    """The clean panel of a data folder, built once per session."""
+    return memo(spark, data_dir, "clean_panel", lambda: clean_panel(panel_of(spark, data_dir)))
 
 
 # ----------------------------------------------------------- profiles
@@ -209,7 +227,7 @@ def panel_overview(panel: DataFrame, clean: DataFrame, benchmark: str = config.B
 
 def panel_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assembled 33-column panel (the first-stage output)."""
-    return build_panel(spark, Tables(spark, data_dir))
+    return panel_of(spark, data_dir)
 
 
 def run_panel_build(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -228,24 +246,26 @@ def panel_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality_report(build_panel(spark, Tables(spark, data_dir)))
+    """Missing share of each panel column that has NULLs."""
+    return quality_report(panel_of(spark, data_dir))
 
 
 def missing_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return missing_profile(build_panel(spark, Tables(spark, data_dir)))
+    """Ranked missing-value counts of the panel with bands."""
+    return missing_profile(panel_of(spark, data_dir))
 
 
 def preview_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return preview_rows(build_panel(spark, Tables(spark, data_dir)))
+    """The build's sanity check: first benchmark rows with a volatility."""
+    return preview_rows(panel_of(spark, data_dir))
 
 
 def source_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    sides = daily_sides(spark, tables)
-    panel = assemble_panel(market_features(tables.price_bars), sides)
-    return source_coverage(panel, sides, sides)
+    """Non-null share of each source over the panel and text-feed volumes."""
+    sides = daily_sides_of(spark, data_dir)
+    return source_coverage(panel_of(spark, data_dir), sides, sides)
 
 
 def panel_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = build_panel(spark, Tables(spark, data_dir))
-    return panel_overview(panel, clean_panel(panel))
+    """Shape, period, tickers and distinct sentiment values of the panel."""
+    return panel_overview(panel_of(spark, data_dir), clean_panel_of(spark, data_dir))

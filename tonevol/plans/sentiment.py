@@ -13,6 +13,7 @@ from tonevol.functions.sentiment import Lexicon, score_texts
 from tonevol.operators.fill import densify_daily
 from tonevol.sources.news import news_articles
 from tonevol.sources.posts import choose_source, score_posts
+from tonevol.session import memo
 from tonevol.sources.tables import Tables
 
 T = config.POLARITY_THRESHOLD
@@ -27,6 +28,11 @@ def scored_articles(tables: Tables, lexicon: Lexicon | None = None) -> DataFrame
     return score_texts(news_articles(tables.news_responses), "text", lexicon or lexicon_of(tables))
 
 
+def scored_articles_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored article rows of a data folder, built once per session."""
+    return memo(spark, data_dir, "scored_articles", lambda: scored_articles(Tables(spark, data_dir)))
+
+
 def text_sentiment_scores(tables: Tables, lexicon: Lexicon | None = None) -> DataFrame:
     """(source, doc_id, score) for every distinct article and every distinct post.
 
@@ -143,12 +149,12 @@ def news_articles_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_sentiment_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled daily news sentiment on the study calendar."""
-    return news_sentiment_daily(spark, scored_articles(Tables(spark, data_dir)))
+    return news_sentiment_daily(spark, scored_articles_of(spark, data_dir))
 
 
 def ticker_news_sentiment_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-ticker daily news sentiment."""
-    return ticker_news_sentiment_daily(scored_articles(Tables(spark, data_dir)))
+    return ticker_news_sentiment_daily(scored_articles_of(spark, data_dir))
 
 
 def social_posts_resolve_job(spark: SparkSession, data_dir: str) -> DataFrame:

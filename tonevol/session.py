@@ -8,6 +8,10 @@ persisted instead, so results never depend on a machine-local path.
 
 from __future__ import annotations
 
+import os
+import uuid
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,13 +52,42 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Cut the lineage of a frame that several later passes read.
 
-    Uses a reliable checkpoint in the shared checkpoint folder when there is
-    one, otherwise a memory-and-disk persist (recomputed from lineage if an
-    executor is lost).
+    With a shared checkpoint folder the frame is written there once as a
+    Parquet table and read back, so later reads get column pruning and
+    filter pushdown and survive the loss of any executor. Without one it is
+    persisted to memory and disk (recomputed from lineage if lost).
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    directory = checkpoint_dir(spark)
+    if directory:
+        path = f"{directory.rstrip('/')}/tonevol-tables/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+_STORE: dict[tuple[str, str, str], DataFrame] = {}
+
+
+def memo(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Build a derived table of a data folder once per session and reuse it.
+
+    The table is materialised (see ``materialize``). Call ``forget`` after new
+    data lands in the folder.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
+    if key not in _STORE:
+        _STORE[key] = materialize(build(), name)
+    return _STORE[key]
+
+
+def forget(spark: SparkSession | None = None) -> None:
+    """Drop the session's derived tables (all sessions when spark is None)."""
+    app = spark.sparkContext.applicationId if spark is not None else None
+    for key in [k for k in _STORE if app is None or k[0] == app]:
+        if _STORE[key].is_cached:
+            _STORE[key].unpersist()
+        del _STORE[key]

@@ -34,10 +34,13 @@ def _parsed_pages(news_responses: DataFrame) -> DataFrame:
 
 
 def news_items(news_responses: DataFrame) -> DataFrame:
-    """Every item of every usable page, with its parsed instant (NULL if unparseable)."""
-    pages = _parsed_pages(news_responses).where("page_ok")
-    items = pages.select("response_id", "request_ticker", "fetched_at",
-                         F.posexplode("j.results").alias("pos", "a"))
+    """Every item of every usable page, with its parsed instant (NULL if unparseable).
+
+    The body is parsed once, inside the generator; failed responses yield no items.
+    """
+    ok = news_responses.where(F.col("http_status") == 200)
+    items = ok.select("response_id", "request_ticker", "fetched_at",
+                      F.posexplode(F.from_json("body", _PAGE)["results"]).alias("pos", "a"))
     published = parse_instant(F.col("a.published_utc"))
     return items.select(
         "response_id", "fetched_at", "pos",

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 from tonevol.functions.tails import pearson_t_p
 
 
@@ -17,12 +18,17 @@ def unpivot(df: DataFrame, cols: Sequence[str], name_col: str = "column_name",
     return typed.unpivot(list(keep), list(cols), name_col, value_col)
 
 
+def clamp_unit(c: Column) -> Column:
+    """Clamp to [-1, 1], keeping NULL (Spark's least/greatest skip NULL)."""
+    return F.when(c.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c)))
+
+
 def pearson(x: str, y: str) -> dict[str, Column]:
     """Aggregates for Pearson r over pairwise-complete rows: n, r (NULL if n < 2 or a variance is 0)."""
     sxy, sxx, syy = F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x)
     n = F.regr_count(y, x)
     r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-    return {"n": n, "r": F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))}
+    return {"n": n, "r": clamp_unit(r)}
 
 
 def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], min_n: int = 2) -> DataFrame:

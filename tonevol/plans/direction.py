@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import threading
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -89,12 +90,19 @@ def _fingerprint(train: DataFrame) -> str:
 _MODELS: dict[tuple[str, str], tuple[PipelineModel, PipelineModel]] = {}
 
 
+ROWS_PER_TRAIN_PARTITION = 250_000
+
+
 def direction_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, PipelineModel]:
     """Models A (market) and B (market + sentiment) of a data folder, fitted once.
 
-    Fitted models are kept for the session and, when a shared checkpoint
-    folder exists, saved there under a fingerprint of the training rows so a
-    later session with the same rows loads them instead of refitting.
+    Both models are fitted at the same time from two driver threads, since
+    each boosting round is a short job that leaves most cores idle. The
+    training rows are persisted in partitions of about
+    ``ROWS_PER_TRAIN_PARTITION`` rows for the length of the fits. Fitted
+    models are kept for the session and, when a shared checkpoint folder
+    exists, saved there under a fingerprint of the training rows so a later
+    session with the same rows loads them instead of refitting.
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
     if key in _MODELS:
@@ -102,21 +110,40 @@ def direction_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel,
     train = features_of(spark, data_dir).where(F.col("split") == "train")
     store = checkpoint_dir(spark)
     base = f"{store.rstrip('/')}/tonevol-models/{_fingerprint(train)}" if store else None
-    models = []
-    for name, feats in (("a", FEATURES_A), ("b", FEATURES_B)):
-        path = f"{base}/model_{name}" if base else None
-        model = None
-        if path:
+    specs = {"a": FEATURES_A, "b": FEATURES_B}
+    models: dict[str, PipelineModel] = {}
+    for name in specs:
+        if base:
             try:
-                model = PipelineModel.load(path)
+                models[name] = PipelineModel.load(f"{base}/model_{name}")
             except Exception:
-                model = None
-        if model is None:
-            model = fit_direction_model(train, feats)
-            if path:
-                model.write().overwrite().save(path)
-        models.append(model)
-    _MODELS[key] = (models[0], models[1])
+                pass
+    missing = [n for n in specs if n not in models]
+    if missing:
+        n_rows = train.count()
+        parts = max(1, min(spark.sparkContext.defaultParallelism,
+                           math.ceil(n_rows / ROWS_PER_TRAIN_PARTITION)))
+        rows = train.repartition(parts).persist()
+        errors: list[BaseException] = []
+
+        def fit(name: str) -> None:
+            try:
+                models[name] = fit_direction_model(rows, specs[name])
+            except BaseException as exc:
+                errors.append(exc)
+
+        threads = [threading.Thread(target=fit, args=(n,)) for n in missing]
+        for t in threads:
+            t.start()
+        for t in threads:
+            t.join()
+        rows.unpersist()
+        if errors:
+            raise errors[0]
+        if base:
+            for name in missing:
+                models[name].write().overwrite().save(f"{base}/model_{name}")
+    _MODELS[key] = (models["a"], models["b"])
     return _MODELS[key]
 
 

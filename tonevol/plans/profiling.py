@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tonevol import config
 from tonevol.operators.ranking import exact_quantiles
-from tonevol.operators.stats import correlation_with_p, pair_correlations, unpivot
+from tonevol.operators.stats import clamp_unit, correlation_with_p, pair_correlations, unpivot
 from tonevol.functions.tails import stars
 from tonevol.plans.panel import clean_panel_of
 
@@ -201,7 +201,7 @@ def linear_trend(clean: DataFrame, xs: Sequence[str] = TREND_XS, y: str = "volat
     stack = ", ".join(f"'{x}', n{i}, b{i}, a{i}, r{i}, lo{i}, hi{i}" for i, x in enumerate(xs))
     fits = wide.selectExpr(f"stack({len(xs)}, {stack}) AS (x_column, n, slope, intercept, r, lo, hi)")
     fits = fits.where(F.col("hi") > F.col("lo")).withColumn(
-        "r", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r")))).withColumn(
+        "r", clamp_unit(F.col("r"))).withColumn(
         "p", pearson_t_p(F.col("r"), F.col("n")))
     grid = fits.withColumn("point_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     x = F.col("lo") + F.col("point_index") * (F.col("hi") - F.col("lo")) / (points - 1)

@@ -10,7 +10,7 @@ from tonevol.functions.tails import normal_upper_p, pearson_t_p, t_upper_p
 from tonevol.operators.fill import forward_fill
 from tonevol.operators.ranking import rank_sum_test
 from tonevol.operators.regression import ols_hc3
-from tonevol.operators.stats import group_moments
+from tonevol.operators.stats import clamp_unit, group_moments
 from tonevol.plans.panel import clean_panel_of
 from tonevol.plans.profiling import with_next_vol
 
@@ -113,7 +113,7 @@ def regime_correlation(h1: DataFrame) -> DataFrame:
         n.alias("n_obs"),
         F.when((n >= 3) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy)).alias("r"),
         F.when(F.sqrt(F.try_divide(sxx, n - 1)) > 1e-8, F.regr_slope(y, x)).alias("slope"))
-    per = per.withColumn("r", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r")))) \
+    per = per.withColumn("r", clamp_unit(F.col("r"))) \
         .withColumn("p", pearson_t_p(F.col("r"), F.col("n_obs")))
     amp = per.agg(
         F.max(F.when(F.col("regime") == "stress", F.col("r"))).alias("rs"),
@@ -193,7 +193,7 @@ def sentiment_lead_lag(clean: DataFrame, benchmark: str = config.BENCHMARK, max_
     wide = shifted.agg(*aggs)
     stack = ", ".join(f"{k}, n{k + max_lag}, r{k + max_lag}" for k in range(-max_lag, max_lag + 1))
     return wide.selectExpr(f"stack({2 * max_lag + 1}, {stack}) AS (lag, n_pairs, r)").select(
-        F.col("lag").cast("int"), "n_pairs", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r"))).alias("r"))
+        F.col("lag").cast("int"), "n_pairs", clamp_unit(F.col("r")).alias("r"))
 
 
 def ticker_sentiment_volatility_corr(clean: DataFrame, ticker_news: DataFrame, min_pairs: int = 30) -> DataFrame:
@@ -207,7 +207,7 @@ def ticker_sentiment_volatility_corr(clean: DataFrame, ticker_news: DataFrame, m
         F.count("*").alias("n_pairs"), F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy)).alias("r"),
         F.avg(x).alias("mean_score"), F.avg(y).alias("mean_vol_next"))
     per = per.where(F.col("n_pairs") >= min_pairs).withColumn(
-        "r", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r"))))
+        "r", clamp_unit(F.col("r")))
     return per.withColumn("p", pearson_t_p(F.col("r"), F.col("n_pairs"))).select(
         "ticker", "n_pairs", "r", "p", "mean_score", "mean_vol_next")
 

@@ -1,0 +1,90 @@
+"""A keyed table kept as copy-on-write Parquet versions, with a log of applied batches.
+
+Each commit writes a complete new version folder; the folder counts only
+once Spark's job commit has written its ``_SUCCESS`` marker, so a stop in
+the middle of a write leaves the previous version current. A batch id is
+logged after its version commits; applying a logged batch again is a no-op,
+and applying an unlogged one again gives the same table because every merge
+is idempotent. All file access goes through the Hadoop FileSystem of the
+path, so the table can live in any shared folder the cluster can reach.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    # -- files
+    def _versions(self) -> list[tuple[int, bool]]:
+        base = self._Path(f"{self.root}/versions")
+        if not self._fs.exists(base):
+            return []
+        out = []
+        for st in self._fs.listStatus(base):
+            name = st.getPath().getName()
+            if name.startswith("v="):
+                n = int(name[2:])
+                out.append((n, self._fs.exists(self._Path(f"{self.root}/versions/{name}/_SUCCESS"))))
+        return sorted(out)
+
+    def current_version(self) -> int | None:
+        done = [n for n, ok in self._versions() if ok]
+        return done[-1] if done else None
+
+    def applied(self, batch_id: str) -> bool:
+        return self._fs.exists(self._Path(f"{self.root}/_log/{batch_id}"))
+
+    def applied_batches(self) -> list[str]:
+        base = self._Path(f"{self.root}/_log")
+        if not self._fs.exists(base):
+            return []
+        return sorted(st.getPath().getName() for st in self._fs.listStatus(base))
+
+    def _mark(self, batch_id: str) -> None:
+        self._fs.create(self._Path(f"{self.root}/_log/{batch_id}"), True).close()
+
+    # -- data
+    def read(self) -> DataFrame | None:
+        v = self.current_version()
+        if v is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/versions/v={v:08d}")
+
+    def commit(self, df: DataFrame, batch_id: str | None = None) -> DataFrame:
+        """Write ``df`` as the next version and log ``batch_id``; return the new table."""
+        existing = self._versions()
+        nxt = (existing[-1][0] + 1) if existing else 1
+        path = f"{self.root}/versions/v={nxt:08d}"
+        df.write.parquet(path)
+        if batch_id is not None:
+            self._mark(batch_id)
+        return self.spark.read.parquet(path)
+
+
+def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the row with the greatest ``order`` values (an aggregate, combined map-side)."""
+    others = [c for c in df.columns if c not in keys]
+    pick = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(*[F.col(c) for c in order]))
+    return df.groupBy(*keys).agg(pick.alias("_r")).select(*keys, *[F.col("_r")[c].alias(c) for c in others]) \
+        .select(*df.columns)
+
+
+def upsert_latest(table: VersionedTable, batch: DataFrame, batch_id: str, keys: Sequence[str],
+                  order: Sequence[str]) -> DataFrame:
+    """Merge a batch so each key keeps its latest row; a logged batch is skipped."""
+    current = table.read()
+    if table.applied(batch_id) and current is not None:
+        return current
+    merged = batch if current is None else current.unionByName(batch.select(*current.columns))
+    return table.commit(latest_by_key(merged, keys, order), batch_id)

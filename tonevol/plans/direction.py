@@ -323,3 +323,11 @@ def write_verdicts(verdicts: DataFrame, out_dir: str) -> str:
     path = os.path.join(out_dir, "hypothesis_summary")
     verdicts.coalesce(1).write.mode("overwrite").parquet(path)
     return path
+
+
+def direction_split_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, class balance and date range of the train and test parts."""
+    features = features_of(spark, data_dir)
+    return features.groupBy("split").agg(
+        F.count("*").alias("n"), F.avg(F.col("vol_up").cast("double")).alias("vol_up_share"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"))

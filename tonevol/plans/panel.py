@@ -269,3 +269,8 @@ def source_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, period, tickers and distinct sentiment values of the panel."""
     return panel_overview(panel_of(spark, data_dir), clean_panel_of(spark, data_dir))
+
+
+def panel_clean_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows dropped from the panel as warm-up and as duplicate ticker-days."""
+    return clean_report(panel_of(spark, data_dir))

@@ -175,3 +175,17 @@ def social_sentiment_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return social_sentiment_daily(spark, None, None)
     posts = score_posts(chosen[1], lexicon_of(tables))
     return social_sentiment_daily(spark, posts, chosen[0])
+
+
+def news_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined news responses (non-200 or unparseable) and items (no id or no parseable time)."""
+    from tonevol.sources.news import news_item_quarantine, news_page_quarantine
+    responses = Tables(spark, data_dir).news_responses
+    pages = news_page_quarantine(responses).select(
+        F.lit("response").alias("level"), "response_id", "fetched_at", F.lit(None).cast("int").alias("pos"),
+        F.lit(None).cast("string").alias("article_id"), F.col("request_ticker").alias("ticker"),
+        F.lit(None).cast("string").alias("published_utc"), "reason")
+    items = news_item_quarantine(responses).select(
+        F.lit("item").alias("level"), "response_id", "fetched_at", "pos", "article_id", "ticker",
+        "published_utc", "reason")
+    return pages.unionByName(items)

@@ -32,18 +32,23 @@ def pearson(x: str, y: str) -> dict[str, Column]:
 
 
 def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], min_n: int = 2) -> DataFrame:
-    """One row per (x, y) pair: n and r, all pairs from one aggregate pass.
+    """One row per (x, y) pair: n and Pearson r over rows where both are non-null.
 
-    r is NULL when n < ``min_n`` or either variance is 0, never an error.
+    Each row is spread into one (pair, x, y) row per pair and all pairs are
+    aggregated by a single grouped aggregate, which keeps the generated code
+    small however many pairs there are; partial aggregation leaves one row
+    per pair and partition before the shuffle. r is NULL when n < ``min_n``
+    or either variance is 0, never an error.
     """
-    aggs = []
-    for i, (x, y) in enumerate(pairs):
-        p = pearson(x, y)
-        aggs += [p["n"].alias(f"n{i}"), p["r"].alias(f"r{i}")]
-    wide = df.agg(*aggs)
-    stack = ", ".join(f"'{x}', '{y}', n{i}, r{i}" for i, (x, y) in enumerate(pairs))
-    long = wide.selectExpr(f"stack({len(pairs)}, {stack}) AS (x, y, n, r)")
-    return long.withColumn("r", F.when(F.col("n") >= min_n, F.col("r")))
+    names = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in pairs])
+    spread = F.array(*[F.struct(F.lit(k).alias("_k"), F.col(x).cast("double").alias("_x"),
+                                F.col(y).cast("double").alias("_y")) for k, (x, y) in enumerate(pairs)])
+    long = df.select(F.inline(spread))
+    p = pearson("_x", "_y")
+    agg = long.groupBy("_k").agg(p["n"].alias("n"), p["r"].alias("r"))
+    return agg.select(F.element_at(names, F.col("_k") + 1)["x"].alias("x"),
+                      F.element_at(names, F.col("_k") + 1)["y"].alias("y"), "n",
+                      F.when(F.col("n") >= min_n, F.col("r")).alias("r"))
 
 
 def correlation_with_p(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

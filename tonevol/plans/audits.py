@@ -32,8 +32,7 @@ def article_ticker_overlap(articles: DataFrame, start: _dt.date = config.STUDY_S
 
 def _distinct_posts(posts: DataFrame) -> DataFrame:
     # Rows sharing a post_id are copies from overlapping crawls: keep one.
-    return posts.groupBy("post_id").agg(F.first("author").alias("author"),
-                                        F.first("collected_at").alias("collected_at"))
+    return posts.groupBy("post_id", "author").agg(F.min("collected_at").alias("collected_at"))
 
 
 def author_concentration(posts: DataFrame, top: int = 20) -> DataFrame:

@@ -279,8 +279,12 @@ def direction_test_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores_of(spark, data_dir)
 
 
+def bootstrap_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return memo(spark, data_dir, "bootstrap_auc_gain", lambda: bootstrap_auc_gain(scores_of(spark, data_dir)))
+
+
 def bootstrap_auc_gain_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bootstrap_auc_gain(scores_of(spark, data_dir))
+    return bootstrap_of(spark, data_dir)
 
 
 def auc_by_regime_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,7 +319,7 @@ def hypothesis_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from tonevol.plans.study import h1_group_tests, h1_rows, interaction_regression
     h1 = h1_rows(spark, data_dir)
     return hypothesis_summary(h1_group_tests(h1), interaction_regression(spark, h1),
-                              bootstrap_auc_gain(scores_of(spark, data_dir)))
+                              bootstrap_of(spark, data_dir))
 
 
 def write_verdicts(verdicts: DataFrame, out_dir: str) -> str:

@@ -13,7 +13,8 @@ from tonevol.functions.dates import calendar
 from tonevol.operators.fill import forward_fill
 from tonevol.plans.market import market_features
 from tonevol.plans.sentiment import (lexicon_of, news_sentiment_daily, post_candidates,
-                                     scored_articles, scored_articles_of, social_sentiment_daily)
+                                     scored_articles, scored_articles_of, social_sentiment_daily,
+                                     chosen_posts_of)
 from tonevol.sources.index_feeds import covid_trend_daily, fear_greed_daily, macro_daily
 from tonevol.sources.posts import choose_source, score_posts
 from tonevol.session import memo
@@ -23,7 +24,8 @@ CALENDAR_DAYS = 2192  # days from 2020-01-01 up to, not including, 2026-01-01
 
 
 def daily_sides(spark: SparkSession, tables: Tables, start: _dt.date = config.STUDY_START,
-                end: _dt.date = config.STUDY_END, scored_news: DataFrame | None = None) -> DataFrame:
+                end: _dt.date = config.STUDY_END, scored_news: DataFrame | None = None,
+                scored_posts: tuple[str | None, DataFrame | None] | None = None) -> DataFrame:
     """All date-keyed side series on one calendar row per day.
 
     Every side has at most one row per calendar day, so this table is bounded
@@ -35,11 +37,10 @@ def daily_sides(spark: SparkSession, tables: Tables, start: _dt.date = config.ST
     macro = macro_daily(tables.index_levels, start, end)
     covid = covid_trend_daily(spark, tables.search_interest, start, end)
     mood = fear_greed_daily(tables.fear_greed_feed, start, end)
-    chosen = choose_source(post_candidates(tables), start=start, end=end)
-    if chosen is None:
-        social = social_sentiment_daily(spark, None, None, start, end)
-    else:
-        social = social_sentiment_daily(spark, score_posts(chosen[1], lexicon), chosen[0], start, end)
+    if scored_posts is None:
+        chosen = choose_source(post_candidates(tables), start=start, end=end)
+        scored_posts = (chosen[0], score_posts(chosen[1], lexicon)) if chosen else (None, None)
+    social = social_sentiment_daily(spark, scored_posts[1], scored_posts[0], start, end)
     if scored_news is None:
         scored_news = scored_articles(tables, lexicon)
     news = news_sentiment_daily(spark, scored_news, start, end)
@@ -102,7 +103,8 @@ def clean_report(panel: DataFrame) -> DataFrame:
 def daily_sides_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar table of side series of a data folder, built once per session."""
     return memo(spark, data_dir, "daily_sides", lambda: daily_sides(
-        spark, Tables(spark, data_dir), scored_news=scored_articles_of(spark, data_dir)))
+        spark, Tables(spark, data_dir), scored_news=scored_articles_of(spark, data_dir),
+        scored_posts=chosen_posts_of(spark, data_dir)))
 
 
 def panel_of(spark: SparkSession, data_dir: str) -> DataFrame:

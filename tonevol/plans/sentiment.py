@@ -33,6 +33,27 @@ def scored_articles_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return memo(spark, data_dir, "scored_articles", lambda: scored_articles(Tables(spark, data_dir)))
 
 
+_SOURCES: dict[tuple[str, str], str | None] = {}
+
+
+def chosen_posts_of(spark: SparkSession, data_dir: str) -> tuple[str | None, DataFrame | None]:
+    """(source name, scored posts) of the first usable post source, built once per session."""
+    import os
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    if key not in _SOURCES:
+        chosen = choose_source(post_candidates(Tables(spark, data_dir)))
+        _SOURCES[key] = chosen[0] if chosen else None
+    name = _SOURCES[key]
+    if name is None:
+        return None, None
+    tables = Tables(spark, data_dir)
+
+    def build() -> DataFrame:
+        from tonevol.sources.posts import resolve_posts
+        return score_posts(resolve_posts(name, tables.get(name)), lexicon_of(tables))
+    return name, memo(spark, data_dir, "scored_posts", build)
+
+
 def text_sentiment_scores(tables: Tables, lexicon: Lexicon | None = None) -> DataFrame:
     """(source, doc_id, score) for every distinct article and every distinct post.
 
@@ -159,8 +180,7 @@ def ticker_news_sentiment_daily_job(spark: SparkSession, data_dir: str) -> DataF
 
 def social_posts_resolve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored posts of the first usable candidate source."""
-    tables = Tables(spark, data_dir)
-    posts = resolved_posts(tables)
+    _, posts = chosen_posts_of(spark, data_dir)
     if posts is None:
         schema = "source string, post_id bigint, date date, text string, label string, score double"
         return spark.createDataFrame([], schema)
@@ -169,12 +189,8 @@ def social_posts_resolve_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def social_sentiment_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily social sentiment on the study calendar."""
-    tables = Tables(spark, data_dir)
-    chosen = choose_source(post_candidates(tables))
-    if chosen is None:
-        return social_sentiment_daily(spark, None, None)
-    posts = score_posts(chosen[1], lexicon_of(tables))
-    return social_sentiment_daily(spark, posts, chosen[0])
+    name, posts = chosen_posts_of(spark, data_dir)
+    return social_sentiment_daily(spark, posts, name)
 
 
 def news_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:

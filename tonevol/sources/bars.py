@@ -24,7 +24,10 @@ def latest_bars(price_bars: DataFrame, start: _dt.date | None = config.STUDY_STA
     bars = price_bars
     if start is not None and end is not None:
         bars = bars.where(in_window(F.col("date"), start, end))
+    # One max_by per fixed-width field keeps the aggregate hash-based; rows
+    # that tie on fetched_at are copies, so the fields come from one fetch.
+    aggs = [F.max_by(F.col(c), F.col("fetched_at")).alias(c) for c in BAR_FIELDS]
+    if keep_fetched_at:
+        aggs.append(F.max("fetched_at").alias("fetched_at"))
     fields = BAR_FIELDS + (["fetched_at"] if keep_fetched_at else [])
-    latest = F.max_by(F.struct(*[F.col(c) for c in fields]), F.col("fetched_at"))
-    return (bars.groupBy("ticker", "date").agg(latest.alias("_b"))
-            .select("date", "ticker", *[F.col("_b")[c].alias(c) for c in fields]))
+    return bars.groupBy("ticker", "date").agg(*aggs).select("date", "ticker", *fields)

@@ -1,7 +1,9 @@
 """Date parsing and calendars.
 
-All parsing happens in the JVM with built-in expressions; the session time
-zone is UTC, so a parsed instant's day is its UTC day.
+All parsing happens in the JVM with built-in expressions. Results do not
+depend on the session time zone: text without a zone is read as UTC by
+giving it an explicit 'Z', and a day is taken from the instant's epoch
+microseconds.
 """
 
 from __future__ import annotations
@@ -39,7 +41,11 @@ def parse_post_time(col: Column | str) -> Column:
     Returns TIMESTAMP; unparseable text gives NULL.
     """
     c = F.trim(F.col(col) if isinstance(col, str) else col)
-    iso = F.when(c.rlike(ISO_LOCAL_OR_INSTANT), c.try_cast("timestamp"))
+    zoned = c.rlike(rf"{_ZONE}$") & c.rlike(r"T|\s")
+    as_utc = (F.when(c.rlike(rf"^{_DAY}$"), F.concat(c, F.lit("T00:00:00Z")))
+              .when(zoned, c)
+              .otherwise(F.concat(F.regexp_replace(c, " ", "T"), F.lit("Z"))))
+    iso = F.when(c.rlike(ISO_LOCAL_OR_INSTANT), as_utc.try_cast("timestamp"))
     stamp = F.when(
         c.rlike(FEED_STAMP),
         F.try_to_timestamp(F.substring(c, 5, 64), F.lit("MMM dd HH:mm:ss Z yyyy")),
@@ -48,8 +54,8 @@ def parse_post_time(col: Column | str) -> Column:
 
 
 def utc_day(ts: Column) -> Column:
-    """The UTC calendar day of a timestamp (the session zone is UTC)."""
-    return F.to_date(ts)
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
 def calendar(spark: SparkSession, start: _dt.date, end: _dt.date) -> DataFrame:

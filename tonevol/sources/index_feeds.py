@@ -82,7 +82,7 @@ def fear_greed_entries(feed: DataFrame) -> DataFrame:
         "fetched_at", "http_status", "fetch_ok", "pos",
         val.alias("value"), F.col("e.value_classification").alias("value_classification"),
         ts.alias("timestamp"),
-        F.when(valid_ts, F.to_date(F.timestamp_seconds(F.trim(ts).try_cast("bigint"))))
+        F.when(valid_ts, utc_day(F.timestamp_seconds(F.trim(ts).try_cast("bigint"))))
         .alias("date"),
         (F.col("fetch_ok") & F.col("e").isNotNull() & valid_value & valid_ts
          & F.col("e.value_classification").isNotNull()).alias("entry_ok"),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonevol import config
-from tonevol.functions.dates import calendar
+from tonevol.functions.dates import calendar, utc_day
 from tonevol.functions.sentiment import Lexicon, score_texts
 from tonevol.operators.fill import densify_daily
 from tonevol.plans.panel import assemble_panel
@@ -113,14 +113,14 @@ class PanelRefresher:
         chosen = candidates.groupBy("article_id", "ticker").agg(pick.alias("a")).select(
             "article_id", "ticker", "a.*")
         chosen = chosen.withColumns({
-            "date": F.to_date("published_at"),
+            "date": utc_day(F.col("published_at")),
             "text": F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("description", F.lit("")))})
         scored = score_texts(chosen, "text", lexicon)
         if not table.applied(batch_id):
             out = scored if current is None else current.join(keys, ["article_id", "ticker"], "left_anti") \
                 .unionByName(scored.select(*current.columns))
             table.commit(out, batch_id)
-        days = fresh.select(F.to_date("published_at").alias("date")).distinct()
+        days = fresh.select(utc_day(F.col("published_at")).alias("date")).distinct()
         if current is not None:
             days = days.unionByName(current.join(keys, ["article_id", "ticker"], "left_semi").select("date"))
         days = days.distinct()

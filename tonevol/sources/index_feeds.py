@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tonevol import config
-from tonevol.functions.dates import calendar, in_window
+from tonevol.functions.dates import calendar, in_window, utc_day
 from tonevol.operators.fill import forward_fill
 
 

@@ -70,7 +70,7 @@ def fear_greed_entries(feed: DataFrame) -> DataFrame:
     """
     parsed = feed.select("fetched_at", "http_status",
                          F.from_json("body", _MOOD_BODY).alias("j"))
-    fetch_ok = (F.col("http_status") == 200) & F.col("j.data").isNotNull()
+    fetch_ok = F.coalesce((F.col("http_status") == 200) & F.col("j.data").isNotNull(), F.lit(False))
     entries = parsed.select(
         "fetched_at", "http_status", fetch_ok.alias("fetch_ok"),
         F.posexplode_outer(F.when(fetch_ok, F.col("j.data"))).alias("pos", "e"))
@@ -84,8 +84,8 @@ def fear_greed_entries(feed: DataFrame) -> DataFrame:
         ts.alias("timestamp"),
         F.when(valid_ts, utc_day(F.timestamp_seconds(F.trim(ts).try_cast("bigint"))))
         .alias("date"),
-        (F.col("fetch_ok") & F.col("e").isNotNull() & valid_value & valid_ts
-         & F.col("e.value_classification").isNotNull()).alias("entry_ok"),
+        F.coalesce(F.col("fetch_ok") & F.col("e").isNotNull() & valid_value & valid_ts
+                   & F.col("e.value_classification").isNotNull(), F.lit(False)).alias("entry_ok"),
     )
 
 

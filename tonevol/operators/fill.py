@@ -31,3 +31,15 @@ def densify_daily(calendar: DataFrame, daily: DataFrame, fill_cols: Sequence[str
     joined = calendar.join(F.broadcast(daily), "date", "left")
     filled = forward_fill(joined, fill_cols, keys=[], order=["date"])
     return filled.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in zero_cols})
+
+
+def coerce_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Cast the listed columns that exist to DOUBLE; junk and NaN become NULL."""
+    present = [c for c in cols if c in df.columns]
+    return df.withColumns({c: F.nanvl(F.col(c).try_cast("double"), F.lit(None).cast("double"))
+                           for c in present})
+
+
+def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Drop rows with a NULL in any of ``cols``."""
+    return df.dropna(subset=list(cols))

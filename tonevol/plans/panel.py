@@ -163,6 +163,24 @@ def write_panel(panel: DataFrame, out_dir: str, fmt: str = "parquet") -> str:
     return path
 
 
+PANEL_SCHEMA = (
+    "date DATE, ticker STRING, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume BIGINT, "
+    "returns DOUBLE, volatility_21d DOUBLE, parkinson_vol DOUBLE, volume_change DOUBLE, "
+    "intraday_range DOUBLE, vix DOUBLE, treasury_yield DOUBLE, covid_trend DOUBLE, "
+    "fear_greed_value INT, fear_greed_label STRING, fear_greed_numeric DOUBLE, "
+    "twitter_sentiment_mean DOUBLE, twitter_sentiment_std DOUBLE, twitter_positive_pct DOUBLE, "
+    "twitter_negative_pct DOUBLE, twitter_tweet_count BIGINT, twitter_source STRING, "
+    "polygon_sentiment_mean DOUBLE, polygon_positive_pct DOUBLE, polygon_negative_pct DOUBLE, "
+    "polygon_article_count BIGINT, news_sentiment_mean DOUBLE, news_positive_pct DOUBLE, "
+    "news_negative_pct DOUBLE, news_count BIGINT, missing_flags STRING")
+
+
+def read_panel(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a written panel back with its schema (dates parsed for CSV)."""
+    reader = spark.read.schema(PANEL_SCHEMA)
+    return reader.option("header", True).csv(path) if fmt == "csv" else reader.parquet(path)
+
+
 def write_quality_report(spark: SparkSession, panel: DataFrame, out_dir: str) -> str:
     """Save the quality report as one text file, replacing an earlier run."""
     path = os.path.join(out_dir, "quality_report")

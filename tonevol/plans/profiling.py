@@ -223,6 +223,13 @@ def sample_rows(clean: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
         "ticker", "date", "volatility_21d", "polygon_sentiment_mean", "fear_greed_value")
 
 
+def sample_per_group(df: DataFrame, by: str, n: int, seed: int = 42, keys: Sequence[str] = ("ticker", "date")) -> DataFrame:
+    """Up to ``n`` rows per ``by`` group, chosen by a seeded hash of the row key (repeatable)."""
+    rank = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
+    w = Window.partitionBy(by).orderBy(rank, *keys)
+    return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
+
+
 def rolling_sentiment_smooth(clean: DataFrame, benchmark: str = config.BENCHMARK, n: int = 7) -> DataFrame:
     """Trailing mean over the last ``n`` benchmark rows that have news sentiment."""
     rows = clean.where((F.col("ticker") == benchmark) & F.col("polygon_sentiment_mean").isNotNull())

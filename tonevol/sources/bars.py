@@ -13,6 +13,17 @@ from tonevol.functions.dates import in_window
 BAR_FIELDS = ["open", "high", "low", "close", "volume"]
 
 
+BAR_SCHEMA = ("date DATE, ticker STRING, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, "
+              "volume BIGINT, fetched_at TIMESTAMP")
+
+
+def read_bars(spark, path: str, fmt: str = "parquet", tickers: list[str] | None = None) -> DataFrame:
+    """Read landed bars (Parquet, or CSV with a header) with an explicit schema; optionally some tickers."""
+    reader = spark.read.schema(BAR_SCHEMA)
+    bars = reader.option("header", True).csv(path) if fmt == "csv" else reader.parquet(path)
+    return bars.where(F.col("ticker").isin(*tickers)) if tickers else bars
+
+
 def latest_bars(price_bars: DataFrame, start: _dt.date | None = config.STUDY_START,
                 end: _dt.date | None = config.STUDY_END, keep_fetched_at: bool = False) -> DataFrame:
     """One row per (ticker, date): the fields of the fetch with the greatest fetched_at.

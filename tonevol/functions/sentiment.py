@@ -78,11 +78,19 @@ class Lexicon:
         return F.from_json(F.lit(json.dumps(payload, ensure_ascii=False)), _LEX_TYPE)
 
 
+# Punctuation at the start or end of a white-space-delimited token: a run not
+# preceded (or not followed) by a non-space character.
+_OUTER_PUNCT = r"(?U)(?<![^\s])\p{P}+|\p{P}+(?![^\s])"
+
+
 def tokenize(text: Column) -> Column:
-    """Tokens of a text: white-space split, outer punctuation stripped, empties dropped."""
-    parts = F.split(F.coalesce(text, F.lit("")), r"(?U)\s+")
-    stripped = F.transform(parts, lambda t: F.regexp_replace(t, r"^\p{P}+|\p{P}+$", ""))
-    return F.filter(stripped, lambda t: F.length(t) > 0)
+    """Tokens of a text: white-space split, outer punctuation stripped, empties dropped.
+
+    The outer punctuation of every token is removed by one regular
+    expression over the whole text before the split, not once per token.
+    """
+    stripped = F.regexp_replace(F.coalesce(text, F.lit("")), _OUTER_PUNCT, "")
+    return F.filter(F.split(stripped, r"(?U)\s+"), lambda t: F.length(t) > 0)
 
 
 def _is_all_caps(t: Column) -> Column:

@@ -112,12 +112,9 @@ def direction_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel,
     base = f"{store.rstrip('/')}/tonevol-models/{_fingerprint(train)}" if store else None
     specs = {"a": FEATURES_A, "b": FEATURES_B}
     models: dict[str, PipelineModel] = {}
-    for name in specs:
-        if base:
-            try:
-                models[name] = PipelineModel.load(f"{base}/model_{name}")
-            except Exception:
-                pass
+    saved = load_models(spark, base) if base else None
+    if saved is not None:
+        models["a"], models["b"] = saved
     missing = [n for n in specs if n not in models]
     if missing:
         n_rows = train.count()
@@ -141,16 +138,29 @@ def direction_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel,
         if errors:
             raise errors[0]
         if base:
-            for name in missing:
-                models[name].write().overwrite().save(f"{base}/model_{name}")
+            save_models((models["a"], models["b"]), base)
     _MODELS[key] = (models["a"], models["b"])
     return _MODELS[key]
 
 
-def save_models(models: tuple[PipelineModel, PipelineModel], out_dir: str) -> None:
-    """Save both fitted models under ``out_dir``/model_a and model_b."""
+def save_models(models: tuple[PipelineModel, PipelineModel], out_dir: str) -> str:
+    """Save both fitted models in a new run folder under ``out_dir`` (model_a, model_b, then a marker)."""
+    from tonevol.outputs import new_run_path
+    run = new_run_path(out_dir)
     for name, model in zip(("a", "b"), models):
-        model.write().overwrite().save(os.path.join(out_dir, f"model_{name}"))
+        model.write().save(f"{run}/model_{name}")
+    spark = SparkSession.getActiveSession()
+    spark.createDataFrame([("a,b",)], "models string").coalesce(1).write.text(f"{run}/_MODELS")
+    return run
+
+
+def load_models(spark: SparkSession, out_dir: str) -> tuple[PipelineModel, PipelineModel] | None:
+    """The newest complete pair of models saved by ``save_models`` under ``out_dir``."""
+    from tonevol.outputs import committed_runs
+    runs = committed_runs(spark, out_dir, marker="_MODELS/_SUCCESS")
+    if not runs:
+        return None
+    return PipelineModel.load(f"{runs[-1]}/model_a"), PipelineModel.load(f"{runs[-1]}/model_b")
 
 
 def test_scores(features: DataFrame, models: tuple[PipelineModel, PipelineModel]) -> DataFrame:
@@ -323,10 +333,9 @@ def hypothesis_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_verdicts(verdicts: DataFrame, out_dir: str) -> str:
-    """Write the verdict table as Parquet, replacing an earlier run."""
-    path = os.path.join(out_dir, "hypothesis_summary")
-    verdicts.coalesce(1).write.mode("overwrite").parquet(path)
-    return path
+    """Write the verdict table as the newest run under ``out_dir``/hypothesis_summary."""
+    from tonevol.outputs import write_run
+    return write_run(verdicts.coalesce(1).write, os.path.join(out_dir, "hypothesis_summary"))
 
 
 def direction_split_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,9 +52,10 @@ def market_features(price_bars: DataFrame) -> DataFrame:
     return add_market_features(bars)
 
 
-def write_features(features: DataFrame, path: str) -> None:
-    """Store the feature table as Parquet, replacing any earlier run."""
-    features.write.mode("overwrite").parquet(path)
+def write_features(features: DataFrame, path: str) -> str:
+    """Store the feature table as a new committed run under ``path`` (the newest run is current)."""
+    from tonevol.outputs import write_run
+    return write_run(features.write, path)
 
 
 def market_features_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,14 +153,13 @@ def quality_report_text(panel: DataFrame, start: _dt.date = config.STUDY_START,
 
 
 def write_panel(panel: DataFrame, out_dir: str, fmt: str = "parquet") -> str:
-    """Write the panel ordered by ticker and date, replacing an earlier run."""
+    """Write the panel ordered by ticker and date as the newest run under ``out_dir``/panel."""
+    from tonevol.outputs import write_run
     path = os.path.join(out_dir, "panel")
-    writer = panel.orderBy("ticker", "date").write.mode("overwrite")
+    writer = panel.orderBy("ticker", "date").write
     if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.parquet(path)
-    return path
+        return write_run(writer, path, "csv", header=True)
+    return write_run(writer, path)
 
 
 PANEL_SCHEMA = (
@@ -176,18 +175,22 @@ PANEL_SCHEMA = (
 
 
 def read_panel(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a written panel back with its schema (dates parsed for CSV)."""
+    """Read a written panel back with its schema (dates parsed for CSV).
+
+    ``path`` is a run folder, or the panel folder, whose newest committed run is read.
+    """
+    from tonevol.outputs import latest_run
+    path = latest_run(spark, path) or path
     reader = spark.read.schema(PANEL_SCHEMA)
     return reader.option("header", True).csv(path) if fmt == "csv" else reader.parquet(path)
 
 
 def write_quality_report(spark: SparkSession, panel: DataFrame, out_dir: str) -> str:
-    """Save the quality report as one text file, replacing an earlier run."""
+    """Save the quality report as one text file, the newest run under ``out_dir``/quality_report."""
+    from tonevol.outputs import write_run
     path = os.path.join(out_dir, "quality_report")
     lines = quality_report_text(panel)
-    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1) \
-        .write.mode("overwrite").text(path)
-    return path
+    return write_run(spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write, path, "text")
 
 
 def missing_profile(panel: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@
 report, the feature and article tables, and the feed quarantines.
 ``run_analysis`` writes the clean panel and its report, the profiles, the
 hypothesis tests, CAPM tables, both fitted direction models, the scored
-test rows and the verdict table. Every write replaces an earlier run.
+test rows and the verdict table. Each output is a new committed run folder
+under its name (see ``tonevol.outputs``); the newest run is the current one.
 """
 
 from __future__ import annotations
@@ -14,13 +15,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tonevol.plans import audits, capm, direction, panel, profiling, sentiment, study
+from tonevol.outputs import write_run
 from tonevol.plans.feeds import fear_greed_quarantine_job
 
 
 def _write(df: DataFrame, out_dir: str, name: str) -> str:
-    path = os.path.join(out_dir, name)
-    df.write.mode("overwrite").parquet(path)
-    return path
+    return write_run(df.write, os.path.join(out_dir, name))
 
 
 def run_build(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
@@ -56,7 +56,7 @@ def run_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     }
     for name, job in jobs.items():
         out[name] = _write(job(spark, data_dir), out_dir, name)
-    direction.save_models(direction.direction_models(spark, data_dir), os.path.join(out_dir, "models"))
-    out["models"] = os.path.join(out_dir, "models")
+    out["models"] = direction.save_models(direction.direction_models(spark, data_dir),
+                                          os.path.join(out_dir, "models"))
     out["hypothesis_summary"] = direction.write_verdicts(direction.hypothesis_summary_job(spark, data_dir), out_dir)
     return out

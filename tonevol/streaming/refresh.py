@@ -54,14 +54,24 @@ class PanelRefresher:
         return f"{self.root}/received/{table}"
 
     def _append(self, table: str, rows: DataFrame, batch_id: str) -> None:
+        """Land a batch's rows once: a fresh attempt folder, skipped if one already committed."""
+        from tonevol.outputs import latest_run, write_run
         path = f"{self._received_path(table)}/batch={batch_id}"
-        if not self._fs.exists(self._Path(f"{path}/_SUCCESS")):
-            rows.write.mode("overwrite").parquet(path)
+        if latest_run(self.spark, path) is None:
+            write_run(rows.write, path)
 
     def received(self, table: str) -> DataFrame | None:
-        if not self._fs.exists(self._Path(self._received_path(table))):
+        """All rows received so far: the first committed attempt of every batch."""
+        from tonevol.outputs import committed_runs
+        base = self._Path(self._received_path(table))
+        if not self._fs.exists(base):
             return None
-        return self.spark.read.parquet(self._received_path(table)).drop("batch")
+        paths = []
+        for st in self._fs.listStatus(base):
+            runs = committed_runs(self.spark, st.getPath().toString())
+            if runs:
+                paths.append(runs[0])
+        return self.spark.read.parquet(*paths) if paths else None
 
     def panel(self) -> DataFrame | None:
         return self.store["panel"].read()

@@ -233,7 +233,11 @@ def source_coverage(panel: DataFrame, social: DataFrame, news: DataFrame,
 
 
 def panel_overview(panel: DataFrame, clean: DataFrame, benchmark: str = config.BENCHMARK) -> DataFrame:
-    """Shape, period and tickers of the panel, and counts of the clean panel."""
+    """Shape, period and tickers of the panel, and counts of the clean panel.
+
+    Distinct sentiment values are counted after rounding to 12 decimals, so
+    float noise in equal means does not add values.
+    """
     raw = panel.agg(
         F.count("*").alias("n_rows"), F.lit(len(panel.columns)).cast("int").alias("n_columns"),
         F.min("date").alias("min_date"), F.max("date").alias("max_date"),
@@ -241,8 +245,8 @@ def panel_overview(panel: DataFrame, clean: DataFrame, benchmark: str = config.B
         F.array_join(F.array_sort(F.collect_set("ticker")), ", ").alias("tickers"))
     cl = clean.agg(
         F.count("*").alias("clean_rows"), F.count_if(F.col("ticker") == benchmark).alias("benchmark_rows"),
-        F.count_distinct("polygon_sentiment_mean").alias("n_distinct_polygon"),
-        F.count_distinct("twitter_sentiment_mean").alias("n_distinct_twitter"))
+        F.count_distinct(F.round("polygon_sentiment_mean", 12)).alias("n_distinct_polygon"),
+        F.count_distinct(F.round("twitter_sentiment_mean", 12)).alias("n_distinct_twitter"))
     return join_one_row(raw, cl)
 
 

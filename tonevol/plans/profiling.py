@@ -60,11 +60,17 @@ def describe_columns(clean: DataFrame, cols: Sequence[str] = DESCRIBE_COLUMNS,
         F.col("q1").cast("double"), F.col("median").cast("double"), F.col("q3").cast("double"), "max")
 
 
+# Values are compared after rounding to this many decimals, so two means that are equal
+# in exact arithmetic but differ in their last bit count as one value.
+DISTINCT_DECIMALS = 12
+
+
 def constancy_profile(clean: DataFrame, cols: Sequence[str] = CONSTANCY_COLUMNS) -> DataFrame:
     """Distinct values, the most common value (smallest on a tie) and its share of all rows."""
     spark = clean.sparkSession
     total = clean.agg(F.count("*").alias("_rows"))
-    counts = unpivot(clean, cols).where(F.col("value").isNotNull()) \
+    counts = unpivot(clean, cols).withColumn("value", F.round("value", DISTINCT_DECIMALS)) \
+        .where(F.col("value").isNotNull()) \
         .groupBy("column_name", "value").agg(F.count("*").alias("cnt"))
     per = counts.groupBy("column_name").agg(
         F.count("*").alias("n_distinct"),

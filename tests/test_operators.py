@@ -3,7 +3,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tonevol.operators.fill import densify_daily, forward_fill
 from tonevol.operators.ranking import exact_quantiles, prefix_sums, rank_sum_test, roc_auc, roc_points

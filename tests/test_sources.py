@@ -1,8 +1,6 @@
 import datetime as dt
 import json
 
-import pytest
-from pyspark.sql import functions as F
 
 from tonevol.sources.index_feeds import covid_trend_daily, fear_greed_daily, fear_greed_quarantine, macro_daily
 from tonevol.sources.news import news_articles, news_item_quarantine, news_page_quarantine

@@ -2,7 +2,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tonevol.plans.capm import capm_by_ticker, excess_returns
 from tonevol.plans.direction import bootstrap_auc_gain, feature_table

@@ -194,7 +194,7 @@ def model_comparison(features: DataFrame, scores: DataFrame) -> DataFrame:
 
 def _poisson_one(u: F.Column, kmax: int = 12) -> F.Column:
     """Poisson(1) draw by inverting its CDF at a uniform u."""
-    cdf, term, expr = 0.0, math.exp(-1.0), None
+    cdf, term = 0.0, math.exp(-1.0)
     cases = []
     for k in range(kmax):
         cdf += term

@@ -218,9 +218,16 @@ def bootstrap_auc_gain(scores: DataFrame, n_boot: int = 500, seed: int = 42) ->
     h = F.xxhash64(F.lit(seed), F.col("replicate"), F.col("ticker"), F.col("date"))
     u = F.shiftrightunsigned(h, 11).cast("double") / float(2 ** 53)
     weighted = rep.withColumn("w", _poisson_one(u)).where(F.col("w") > 0)
-    auc_a = roc_auc(weighted, "vol_up", "prob_a", ["replicate"], "w", "auc_a", bound_cols=[])
-    auc_b = roc_auc(weighted, "vol_up", "prob_b", ["replicate"], "w", "auc_b", bound_cols=[])
-    gains = auc_a.join(auc_b, "replicate").select((F.col("auc_b") - F.col("auc_a")).alias("gain"))
+    # Both models' scores stacked under a model key: one counting and prefix-sum pass
+    # serves every (replicate, model) pair.
+    stacked = weighted.select("replicate", "vol_up", "w", F.explode(F.array(
+        F.struct(F.lit("a").alias("model"), F.col("prob_a").alias("prob")),
+        F.struct(F.lit("b").alias("model"), F.col("prob_b").alias("prob")))).alias("m")) \
+        .select("replicate", "vol_up", "w", "m.model", "m.prob")
+    aucs = roc_auc(stacked, "vol_up", "prob", ["replicate", "model"], "w", "auc", bound_cols=["model"])
+    gains = aucs.groupBy("replicate").agg(
+        (F.max(F.when(F.col("model") == "b", F.col("auc"))) - F.max(F.when(F.col("model") == "a", F.col("auc"))))
+        .alias("gain"))
     full = roc_auc(scores, "vol_up", "prob_a", [], out_col="a").withColumn("_one", F.lit(1)).join(
         roc_auc(scores, "vol_up", "prob_b", [], out_col="b").withColumn("_one", F.lit(1)), "_one")
     summary = gains.agg(F.avg("gain").alias("gain_mean"), F.percentile("gain", 0.025).alias("ci_low"),

@@ -1,0 +1,58 @@
+import datetime as dt
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from tonevol.outputs import committed_runs, latest_run, new_run_path, write_run
+from tonevol.streaming.bars import merge_bars
+from tonevol.streaming.store import VersionedTable
+
+D0 = dt.date(2021, 1, 4)
+
+
+def bar_rows(spark, rows):
+    return spark.createDataFrame(rows, "date date, ticker string, open double, high double, low double, "
+                                       "close double, volume bigint, fetched_at timestamp")
+
+
+def fetch(day, close, hour, ticker="AAAA"):
+    return (D0 + dt.timedelta(days=day), ticker, 1.0, 2.0, 0.5, close, 100, dt.datetime(2021, 1, 10, hour))
+
+
+def test_uncommitted_version_is_invisible(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = VersionedTable(spark, root)
+    table.commit(spark.createDataFrame([(1,)], "x int"), "b1")
+    # A version folder without Spark's commit marker, as left by a stop mid-write.
+    os.makedirs(os.path.join(root, "versions", "v=00000002"))
+    assert [r.x for r in table.read().collect()] == [1]
+    table.commit(spark.createDataFrame([(3,)], "x int"), "b2")
+    assert [r.x for r in table.read().collect()] == [3]
+    assert table.applied_batches() == ["b1", "b2"]
+
+
+def test_merge_is_idempotent_and_order_free(spark):
+    batches = [[fetch(0, 10.0, 1), fetch(1, 11.0, 1)], [fetch(0, 12.0, 5), fetch(2, 13.0, 2)],
+               [fetch(0, None, 9), fetch(1, 11.5, 3, "BBBB")]]
+    results = []
+    for order in ([0, 1, 2], [2, 0, 1]):
+        table = VersionedTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        for b in order:
+            merge_bars(table, bar_rows(spark, batches[b]), f"b{b}")
+        merge_bars(table, bar_rows(spark, batches[order[0]]), f"b{order[0]}")
+        merge_bars(table, bar_rows(spark, batches[order[1]]), "replayed")
+        results.append(sorted((r.ticker, r.date, r.close) for r in table.read().collect()))
+    assert results[0] == results[1]
+    assert (("AAAA", D0, None) in results[0]) and len(results[0]) == 4
+
+
+def test_runs_replace_without_deleting(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = write_run(spark.createDataFrame([(1,)], "x int").write, out)
+    second = write_run(spark.createDataFrame([(2,)], "x int").write, out)
+    os.makedirs(new_run_path(out).replace("file:", ""))
+    assert committed_runs(spark, out) == [first if first.startswith("file:") else "file:" + first,
+                                          second if second.startswith("file:") else "file:" + second]
+    assert [r.x for r in spark.read.parquet(latest_run(spark, out)).collect()] == [2]
+    assert all(os.path.exists(p.replace("file:", "")) for p in (first, second))

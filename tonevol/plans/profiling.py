@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonevol import config
-from tonevol.operators.ranking import exact_quantiles
+from tonevol.operators.ranking import exact_quantiles, prefix_sums, value_counts
 from tonevol.operators.stats import clamp_unit, correlation_with_p, pair_correlations, unpivot
 from tonevol.functions.tails import stars
 from tonevol.plans.panel import clean_panel_of
@@ -216,17 +216,34 @@ def linear_trend(clean: DataFrame, xs: Sequence[str] = TREND_XS, y: str = "volat
                        "slope", "intercept", "r", "p", "n")
 
 
+# Largest sample taken with a top-k (its buffer holds the sample); larger samples
+# select by a distributed rank cut instead.
+MAX_TOP_K = 200_000
+
+
 def sample_rows(clean: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
     """A seeded, repeatable sample of ``n`` complete rows, independent of partitioning.
 
     Each row's rank is a hash of (seed, ticker, date); the ``n`` smallest win,
-    so every row is equally likely and reruns pick the same rows. The top-n
-    is taken per partition before the merge.
+    so every row is equally likely and reruns pick the same rows. Small
+    samples are a top-n taken per partition before the merge; when ``n``
+    covers every row all rows are returned; otherwise the n-th smallest hash
+    is found by exact distributed rank selection and rows up to it are kept.
     """
     rows = clean.where(F.col("volatility_21d").isNotNull() & F.col("polygon_sentiment_mean").isNotNull())
+    cols = ["ticker", "date", "volatility_21d", "polygon_sentiment_mean", "fear_greed_value"]
     key = F.xxhash64(F.lit(seed), F.col("ticker"), F.col("date"))
-    return rows.orderBy(key, "ticker", "date").limit(n).select(
-        "ticker", "date", "volatility_21d", "polygon_sentiment_mean", "fear_greed_value")
+    if n <= MAX_TOP_K:
+        return rows.orderBy(key, "ticker", "date").limit(n).select(*cols)
+    total = rows.count()
+    if n >= total:
+        return rows.select(*cols)
+    keyed = rows.withColumn("_k", key)
+    ranked = prefix_sums(value_counts(keyed, [], "_k"), [], "_k", ["cnt"])
+    cut = ranked.where((F.col("cnt_before") < n) & (F.col("cnt_before") + F.col("cnt") >= n)).first()["_k"]
+    below = keyed.where(F.col("_k") < F.lit(cut))
+    ties = keyed.where(F.col("_k") == F.lit(cut)).orderBy("ticker", "date").limit(n - below.count())
+    return below.unionByName(ties).select(*cols)
 
 
 def sample_per_group(df: DataFrame, by: str, n: int, seed: int = 42, keys: Sequence[str] = ("ticker", "date")) -> DataFrame:

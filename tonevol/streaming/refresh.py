@@ -31,13 +31,17 @@ from tonevol.sources.index_feeds import covid_trend_daily, fear_greed_daily, mac
 from tonevol.sources.news import news_items
 from tonevol.sources.posts import choose_source, score_posts
 from tonevol.streaming.bars import merge_bars, refresh_features
-from tonevol.streaming.store import VersionedTable
+from tonevol.streaming.store import AppendLog, VersionedTable
 
 FEEDS = ["price_bars", "index_levels", "search_interest", "fear_greed_feed", "news_responses",
          "post_archive", "social_posts", "sentiment_lexicon"]
 NEWS_COLS = ["polygon_sentiment_mean", "polygon_positive_pct", "polygon_negative_pct"]
 
 
+def _with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("month", F.trunc("date", "month"))
+
+
 class PanelRefresher:
     def __init__(self, spark: SparkSession, root: str, start=config.STUDY_START, end=config.STUDY_END):
         self.spark = spark
@@ -138,37 +142,46 @@ class PanelRefresher:
         return days
 
     def _posts(self, batch_id: str, lexicon: Lexicon, batch: dict[str, DataFrame]) -> DataFrame | None:
+        """Log the batch's new scored posts and return the days they fall on.
+
+        Posts of the chosen source go to an append-only log partitioned by
+        date: a batch writes only its new post_ids, and re-aggregating the
+        touched days reads only those days. When the chosen source changes a
+        new generation of the log starts from every received post of it.
+        """
         if not any(t in batch for t in ("post_archive", "social_posts")):
             return None
+        from tonevol.sources.posts import resolve_posts
         candidates = [(n, self.received(n)) for n in ("post_archive", "social_posts")]
         chosen = choose_source([(n, df) for n, df in candidates if df is not None], start=self.start, end=self.end)
-        table = self.store["posts"]
-        current = table.read()
+        gen_table = self.store["posts"]
+        current_gen = gen_table.read()
+        gen_row = current_gen.first() if current_gen is not None else None
         if chosen is None:
-            if not table.applied(batch_id):
-                table.commit(self.spark.createDataFrame(
-                    [], "source string, post_id bigint, date date, text string, label string, score double"),
-                    batch_id)
+            if not gen_table.applied(batch_id):
+                gen_table.commit(self.spark.createDataFrame([("", "none")], "generation string, source string"),
+                                 batch_id)
             return self.spark.createDataFrame([], "date date")
         name, resolved = chosen
-        same_source = current is not None and current.where(F.col("source") != name).limit(1).count() == 0
-        if same_source and name in batch:
-            from tonevol.sources.posts import resolve_posts
-            arrived = resolve_posts(name, batch[name], self.start, self.end)
-            if arrived is None:
+        log = AppendLog(self.spark, f"{self.root}/post_log", partition_col="month")
+        if gen_row is not None and gen_row["source"] == name:
+            generation = gen_row["generation"]
+            existing = log.read(generation)
+            if name not in batch:
                 return None
-            if not table.applied(batch_id):
-                new = arrived.join(current.select("post_id"), "post_id", "left_anti")
-                table.commit(current.unionByName(score_posts(new, lexicon).select(*current.columns)), batch_id)
+            arrived = resolve_posts(name, batch[name], self.start, self.end)
+            new = arrived if existing is None else arrived.join(existing.select("post_id"), "post_id", "left_anti")
+            log.append(_with_month(score_posts(new, lexicon)), generation, batch_id)
             days = arrived.select("date").distinct()
-        elif same_source:
-            days = None
         else:
-            if not table.applied(batch_id):
-                table.commit(score_posts(resolved, lexicon), batch_id)
-            days = table.read().select("date").distinct()
-        if days is not None:
-            self._reaggregate(self.store["post_days"], table.read(), days, batch_id, news=False)
+            generation = f"{name}-{batch_id}"
+            log.append(_with_month(score_posts(resolved, lexicon)), generation, batch_id)
+            if not gen_table.applied(batch_id):
+                gen_table.commit(self.spark.createDataFrame([(generation, name)], "generation string, source string"),
+                                 batch_id)
+            days = log.read(generation).select("date").distinct()
+        rows = log.read(generation)
+        self._reaggregate(self.store["post_days"], rows, days, batch_id, news=False)
         return days
 
     def _reaggregate(self, table: VersionedTable, rows: DataFrame, days: DataFrame, batch_id: str,
@@ -176,7 +189,12 @@ class PanelRefresher:
         """Recompute the daily aggregates of ``days`` only and merge them into the daily table."""
         if table.applied(batch_id) and table.read() is not None:
             return
-        hit = rows.join(F.broadcast(days), "date", "left_semi")
+        if "month" in rows.columns:
+            # The post log is partitioned by month: joining on it lets the scan skip untouched months.
+            keyed = days.withColumn("month", F.trunc("date", "month"))
+            hit = rows.join(F.broadcast(keyed), ["month", "date"], "left_semi").drop("month")
+        else:
+            hit = rows.join(F.broadcast(days), "date", "left_semi")
         if news:
             hit = hit.where((F.col("date") >= F.lit(self.start)) & (F.col("date") <= F.lit(self.end)))
             agg = hit.groupBy("date").agg(

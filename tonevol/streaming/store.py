@@ -88,3 +88,44 @@ def upsert_latest(table: VersionedTable, batch: DataFrame, batch_id: str, keys:
         return current
     merged = batch if current is None else current.unionByName(batch.select(*current.columns))
     return table.commit(latest_by_key(merged, keys, order), batch_id)
+
+
+class AppendLog:
+    """Append-only rows in generations, one committed folder per batch, partitioned by a column.
+
+    A batch's rows are written once (a replay finds the committed folder and
+    writes nothing). Reading a generation unions the first committed run of
+    every batch; with the rows partitioned by ``partition_col`` a join on that
+    column with a small broadcast side reads only the matching partitions.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_col: str = "date"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition_col = partition_col
+        self._Path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def append(self, df: DataFrame, generation: str, batch_id: str) -> None:
+        from tonevol.outputs import latest_run, write_run
+        path = f"{self.root}/gen={generation}/batch={batch_id}"
+        if latest_run(self.spark, path) is None:
+            write_run(df.write.partitionBy(self.partition_col), path)
+
+    def read(self, generation: str) -> DataFrame | None:
+        from tonevol.outputs import committed_runs
+        base = self._Path(f"{self.root}/gen={generation}")
+        if not self._fs.exists(base):
+            return None
+        paths = []
+        for st in self._fs.listStatus(base):
+            runs = committed_runs(self.spark, st.getPath().toString())
+            if runs:
+                paths.append(runs[0])
+        if not paths:
+            return None
+        parts = [self.spark.read.option("basePath", p).parquet(p) for p in sorted(paths)]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out

@@ -190,9 +190,10 @@ class PanelRefresher:
         if table.applied(batch_id) and table.read() is not None:
             return
         if "month" in rows.columns:
-            # The post log is partitioned by month: joining on it lets the scan skip untouched months.
-            keyed = days.withColumn("month", F.trunc("date", "month"))
-            hit = rows.join(F.broadcast(keyed), ["month", "date"], "left_semi").drop("month")
+            # The post log is partitioned by month. The touched months are bounded by the
+            # calendar, so they are listed as literals and the scan reads only those partitions.
+            months = [r[0] for r in days.select(F.trunc("date", "month")).distinct().collect()]
+            hit = rows.where(F.col("month").isin(months)).join(F.broadcast(days), "date", "left_semi").drop("month")
         else:
             hit = rows.join(F.broadcast(days), "date", "left_semi")
         if news:

@@ -8,6 +8,13 @@ import numpy as np
 import pyarrow as pa
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, which keeps a task's working arrays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def whole_keys(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Yield tables that each hold all rows of their keys; the input must be sorted by ``key``.
 

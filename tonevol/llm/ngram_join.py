@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonevol.llm.batches import key_bounds, whole_keys
+from tonevol.llm.batches import key_bounds, slices, whole_keys
 from tonevol.llm.components import connected_components
 from tonevol.llm.words import mix, shingle_sets
 from tonevol.session import materialize
@@ -73,7 +73,7 @@ def _sketch(values: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 
 def _points(batches: Iterator[pa.RecordBatch], common: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         sets = shingle_sets(batch["text"], size)
         lengths = np.array([len(s) for s in sets], dtype=np.int64)
         values = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
@@ -169,7 +169,7 @@ def _parts(rows: str) -> F.Column:
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         sets = shingle_sets(batch["text"], size)
         offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
         flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)

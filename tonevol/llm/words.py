@@ -78,10 +78,8 @@ def word_bounds(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     return positions, np.searchsorted(positions, starts)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every word of every text, in order, and the number of each text's first word."""
-    raw, starts = text_bytes(texts)
-    positions, firsts = word_bounds(raw, starts)
+def run_hashes(raw: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from every position to the next; white space and the case of A-Z don't count."""
     hashes = np.empty(len(positions), dtype=np.uint64)
     at = 0
     while at < len(positions):
@@ -92,7 +90,14 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         local = positions[at: to] - positions[at]
         hashes[at: to] = np.add.reduceat(piece, local) * _powers("down", _INVERSE, len(piece))[local]
         at = to
-    return mix(hashes), firsts
+    return mix(hashes)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every word of every text, in order, and the number of each text's first word."""
+    raw, starts = text_bytes(texts)
+    positions, firsts = word_bounds(raw, starts)
+    return run_hashes(raw, positions), firsts
 
 
 def shingle_hashes(words: np.ndarray, firsts: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Matches are placed in parts of this many, as each step copies the array that it adds to.
+PART = 200
 SPAN = "struct<start:int,end:int,value:string>"
 
 
@@ -28,10 +30,16 @@ def matches(text: Column, pattern: str) -> Column:
         found = F.struct(start.alias("start"), (start + F.char_length(item["value"])).alias("end"), item["value"].alias("value"))
         return F.struct(found["end"].alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
 
+    def add_all(state: Column, items: Column) -> Column:
+        return let(F.aggregate(items, F.struct(state["at"].alias("at"), none.alias("found")), add), lambda done: F.struct(
+            done["at"].alias("at"), F.concat(state["parts"], F.array(done["found"])).alias("parts")))
+
     def placed(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))
-        return F.aggregate(F.arrays_zip(gaps.alias("gap"), values.alias("value")),
-                           F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda state: state["found"])
+        parts = let(F.arrays_zip(gaps.alias("gap"), values.alias("value")), lambda items: F.transform(
+            F.sequence(F.lit(1), F.size(items), F.lit(PART)), lambda first: F.slice(items, first, F.lit(PART))))
+        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("parts")),
+                           add_all, lambda state: F.flatten(state["parts"]))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                lambda values: F.when(F.size(values) > 0, placed(values)).otherwise(none))

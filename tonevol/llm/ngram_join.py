@@ -35,7 +35,7 @@ from tonevol.llm.components import connected_components
 from tonevol.llm.words import mix, shingle_sets
 from tonevol.session import materialize
 
-GROUPS = 64
+GROUPS = 256
 SKETCH = 20
 CELL = 1000
 LEAF = 16
@@ -82,7 +82,8 @@ def _points(batches: Iterator[pa.RecordBatch], common: np.ndarray, size: int) ->
             known = common[np.minimum(np.searchsorted(common, values), len(common) - 1)] == values
         group = (mix(values) >> np.uint64(40)).astype(np.int64) % GROUPS
         owner = np.repeat(np.arange(len(sets)), lengths)
-        counts = np.bincount(owner * GROUPS + group, minlength=len(sets) * GROUPS).astype(np.int32).reshape(-1, GROUPS)
+        counts = np.bincount(owner * GROUPS + group, minlength=len(sets) * GROUPS)
+        counts = np.minimum(counts, 65535).astype(np.uint16).reshape(-1, GROUPS)
         ends = np.cumsum(lengths)
         prints, sketches = [], []
         for seed in (0x5851F42D4C957F2D, 0x14057B7EF767814F):
@@ -118,9 +119,10 @@ def first_matches(ids: np.ndarray, sizes: np.ndarray, counts: np.ndarray, percen
 
 def open_matches(ids: np.ndarray, sizes: np.ndarray, counts: np.ndarray, groups: np.ndarray,
                  percent: int) -> list[tuple[int, int]]:
-    """All pairs of points of different components that may match, found through packed leaves."""
+    """All pairs of points of different components that may match, found through packed leaves, by their row numbers."""
+    rows = np.arange(len(ids))
     order = np.argsort(sizes, kind="stable")
-    ids, sizes, counts, groups = ids[order], sizes[order], counts[order], groups[order]
+    rows, sizes, counts, groups = rows[order], sizes[order], counts[order], groups[order]
     starts = np.arange(0, len(ids), LEAF)
     tops = np.maximum.reduceat(counts, starts, axis=0)
     least = sizes[starts]
@@ -135,7 +137,7 @@ def open_matches(ids: np.ndarray, sizes: np.ndarray, counts: np.ndarray, groups:
         points = points[groups[points] != groups[i]]
         if len(points):
             bound = np.minimum(counts[i], counts[points]).sum(axis=1)
-            pairs += [(ids[i], ids[j]) for j in points[_may_match(bound, sizes[i], sizes[points], percent)]]
+            pairs += [(rows[i], rows[j]) for j in points[_may_match(bound, sizes[i], sizes[points], percent)]]
     return pairs
 
 
@@ -143,14 +145,20 @@ def _cell_pairs(batches: Iterator[pa.RecordBatch], percent: int, last: bool) ->
     for table in whole_keys(batches, "cell"):
         ids, sizes = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy()
         groups = table["component"].to_numpy()
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), dtype=np.int32).reshape(-1, GROUPS)
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), dtype=np.uint16).reshape(-1, GROUPS)
         bounds = key_bounds(table["cell"].to_numpy())
         pairs: set[tuple[int, int]] = set()
+        blocks, sketches = table["block"].to_numpy(), {}
         for a, b in zip(bounds[:-1], bounds[1:]):
             if b - a < 2:
                 continue
             if last:
-                pairs.update(open_matches(ids[a:b], sizes[a:b], counts[a:b], groups[a:b], percent))
+                if (groups[a:b] == groups[a]).all():
+                    continue
+                for i, j in open_matches(ids[a:b], sizes[a:b], counts[a:b], groups[a:b], percent):
+                    left, right = (sketches.setdefault(a + k, frozenset(table["sketch"][int(a + k)].as_py())) for k in (i, j))
+                    if min(left & right) == blocks[a]:
+                        pairs.add((ids[a + i], ids[a + j]))
             else:
                 pairs.update(first_matches(ids[a:b], sizes[a:b], counts[a:b], percent))
         flat = np.array(sorted(pairs), dtype=np.int64).reshape(-1, 2)
@@ -158,9 +166,12 @@ def _cell_pairs(batches: Iterator[pa.RecordBatch], percent: int, last: bool) ->
 
 
 def _candidates(cells: DataFrame, percent: int, last: bool) -> DataFrame:
-    """Pairs of texts that may match, from rows ``cell, doc_id, component, n_shingles, counts``."""
+    """Pairs of texts that may match, from rows ``cell, block, doc_id, component, n_shingles, counts, sketch``.
+
+    In the last pass, a pair that meets in several blocks comes from the lowest of them alone.
+    """
     order = ["cell", "component", "doc_id"]
-    return (cells.select(*order, "n_shingles", "counts").repartition("cell").sortWithinPartitions(*order)
+    return (cells.select(*order, "block", "n_shingles", "counts", *(["sketch"] if last else [])).repartition("cell").sortWithinPartitions(*order)
             .mapInArrow(lambda it: _cell_pairs(it, percent, last), "a long, b long").where("a != b").distinct())
 
 
@@ -209,7 +220,7 @@ def jaccard_components(docs: DataFrame, percent: int = 80, size: int = 5) -> Dat
     sketched = texts.select("doc_id", F.explode("sketch").alias("block"))
     blocks = sketched.groupBy("block").agg(F.count("*").alias("n"), F.min("doc_id").alias("head")).where("n > 1")
     members = materialize(
-        sketched.join(blocks, "block").join(texts.select("doc_id", "n_shingles", "counts"), "doc_id"), "blocks")
+        sketched.join(blocks, "block").join(texts.select("doc_id", "n_shingles", "counts", "sketch"), "doc_id"), "blocks")
 
     own = F.pmod(F.xxhash64("doc_id"), _parts("n")).cast("int")
     parts = F.when(F.col("doc_id") == F.col("head"), F.sequence(F.lit(0), _parts("n") - 1)).otherwise(F.array(own))

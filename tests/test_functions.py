@@ -58,7 +58,7 @@ LEX = Lexicon({"good": ("word", 2.0), "bad": ("word", -2.5), "not": ("negator",
 
 @pytest.mark.parametrize("text,expected", [
     ("good", 0.4588), ("not good", -0.3570), ("", 0.0), (None, 0.0), ("nothing here", 0.0),
-    ("GOOD day", 0.5766), ("very not good", -0.4134), ("good but bad!!", -0.6524),
+    ("GOOD day", 0.5766), ("very not good", -0.3991), ("good but bad!!", -0.6524),
     ("“good”", 0.4588), ("slightly bad??", -0.5525), ("GOOD", 0.4588), ("🚀", 0.3612),
     ("good bad", -0.1280),
 ])
@@ -88,7 +88,7 @@ def test_scores_match_a_plain_python_scorer(spark):
         toks = [t for t in toks if t]
         low = [t.lower() for t in toks]
         upper = [t.isupper() for t in toks]
-        capdiff = any(upper) and not all(upper)
+        capdiff = any(upper) and any(not u and t.upper() != t.lower() for t, u in zip(toks, upper))
         bi = low.index("but") if "but" in low else -1
         vals = []
         for i, t in enumerate(low):
@@ -106,8 +106,7 @@ def test_scores_match_a_plain_python_scorer(spark):
                     v += (-0.293 if v < 0 else 0.293) * f
                 elif kk == "dampener":
                     v -= (-0.293 if v < 0 else 0.293) * f
-                elif kk == "negator":
-                    v *= -0.74
+            v *= (-0.74) ** sum(kinds.get(x, (None,))[0] == "negator" for x in low[max(0, i - 3): i])
             if bi >= 0:
                 v *= 0.5 if i < bi else 1.5 if i > bi else 1.0
             vals.append(v)
@@ -127,3 +126,9 @@ def test_scores_match_a_plain_python_scorer(spark):
                       "t", lex).orderBy("i").collect()
     for row, text in zip(got, texts):
         assert row["score"] == pytest.approx(brute(text), abs=6e-5), text
+
+
+def test_a_large_lexicon_scores(spark):
+    words = spark.range(25_000).selectExpr("concat('w', id) AS token", "2.0D AS valence", "'word' AS kind")
+    texts = spark.createDataFrame([("w24999 it is",), ("w25000 it is",)], "t string")
+    assert [r["score"] for r in score_texts(texts, "t", Lexicon.from_table(words)).collect()] == [0.4588, 0.0]

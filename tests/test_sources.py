@@ -96,3 +96,17 @@ def test_first_usable_post_source(spark):
     assert name == "social_posts"
     assert resolved.count() == 120
     assert resolve_posts("archive", archive).count() == 0
+
+
+def test_mood_stamps_in_other_units_are_quarantined(spark):
+    import json
+    from tonevol.sources.index_feeds import fear_greed_entries
+
+    # Made-up entries: seconds, milliseconds, microseconds and a stamp of 25 digits.
+    stamps = ["1600000000", "1600000000000", "1600000000000000", "1" * 25]
+    body = json.dumps({"name": "mood", "data": [
+        {"value": "40", "value_classification": "Fear", "timestamp": t} for t in stamps]})
+    feed = spark.createDataFrame([(200, body)], "http_status int, body string").selectExpr(
+        "timestamp'2024-01-01' AS fetched_at", "*")
+    rows = sorted(fear_greed_entries(feed).collect(), key=lambda r: len(r["timestamp"]))
+    assert [r["entry_ok"] for r in rows] == [True, False, False, False]

@@ -5,19 +5,18 @@ Rules (a reduced form of the valence-aware scheme of Hutto and Gilbert, 2014):
 * Split on Unicode white space, strip leading and trailing Unicode
   punctuation, drop empty tokens.
 * A token whose lower case is a lexicon ``word`` has its valence v. If the
-  token is ALL CAPS and the text also has tokens that are not, v moves
+  token is ALL CAPS and the text also has words (tokens with a letter) that are not, v moves
   ``CAPS_BOOST`` away from 0.
 * For the tokens 1, 2 and 3 places before it, in that order, with weights
   1, 0.95 and 0.9: a ``booster`` moves v ``BOOST`` x weight away from 0, a
-  ``dampener`` the same toward 0, and a ``negator`` multiplies v by
-  ``NEGATION``.
+  ``dampener`` the same toward 0. After them, each ``negator`` there
+  multiplies v by ``NEGATION``.
 * Valences before the first "but" weigh 0.5, those after it 1.5.
 * A nonzero sum S moves away from 0 by 0.292 per "!" (at most 4), plus 0.18
   per "?" when there are 2 or 3, or 0.96 when there are more.
 * score = S / sqrt(S^2 + 15), rounded to 4 places; no lexicon word gives 0.
 
-The lexicon is a table (token, valence, kind). It is collected once, after a
-size check, into a map literal, so scoring runs inside each task with no
+The lexicon is a table (token, valence, kind). It is collected once into a map literal, so scoring runs inside each task with no
 shuffle and no Python.
 """
 
@@ -42,9 +41,6 @@ QUESTION_CAP = 0.96
 NORMALIZER = 15.0
 DISTANCE_WEIGHTS = (1.0, 0.95, 0.9)
 
-# Largest lexicon that is shipped to tasks as a literal map.
-MAX_LEXICON_ENTRIES = 20_000
-
 _LEX_TYPE = "map<string, struct<kind: string, valence: double>>"
 
 
@@ -55,15 +51,11 @@ class Lexicon:
         self.entries = entries
 
     @classmethod
-    def from_table(cls, lexicon: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES) -> "Lexicon":
-        """Collect a (token, valence, kind) table after checking its size.
+    def from_table(cls, lexicon: DataFrame) -> "Lexicon":
+        """Collect a (token, valence, kind) table of any size.
 
         Tokens are lower-cased; a later duplicate of a token is ignored.
         """
-        n = lexicon.count()
-        if n > max_entries:
-            raise ValueError(
-                f"lexicon has {n} entries, above the {max_entries} that are shipped as a literal")
         rows = (lexicon.select(F.lower("token").alias("token"), "kind",
                                F.col("valence").cast("double").alias("valence"))
                 .where(F.col("token").isNotNull() & F.col("kind").isNotNull())
@@ -119,7 +111,8 @@ def score_texts(df: DataFrame, text_col: str, lexicon: Lexicon, out_col: str = "
     # Document-level facts are columns of their own, computed once per text
     # rather than once per token inside the lambda.
     staged = staged.withColumns({
-        "_sx_capdiff": F.exists(F.col(toks), _is_all_caps) & F.exists(F.col(toks), lambda t: ~_is_all_caps(t)),
+        "_sx_capdiff": F.exists(F.col(toks), _is_all_caps) & F.exists(
+            F.col(toks), lambda t: ~_is_all_caps(t) & (F.upper(t) != F.lower(t))),
         "_sx_but": F.array_position(F.col(low), "but"),
     })
     cap_diff = F.col("_sx_capdiff")
@@ -136,10 +129,13 @@ def score_texts(df: DataFrame, text_col: str, lexicon: Lexicon, out_col: str = "
             away = F.when(v < 0, -BOOST).otherwise(BOOST) * F.element_at(weights, d)
             return (F.when(k == "booster", v + away)
                     .when(k == "dampener", v - away)
-                    .when(k == "negator", v * NEGATION)
                     .otherwise(v))
 
-        shifted = F.aggregate(F.array(F.lit(1), F.lit(2), F.lit(3)), capped, step)
+        def negate(v: Column, d: Column) -> Column:
+            return F.when(F.get(F.col(kinds), i - d) == "negator", v * NEGATION).otherwise(v)
+
+        places = F.array(F.lit(1), F.lit(2), F.lit(3))
+        shifted = F.aggregate(places, F.aggregate(places, capped, step), negate)
         pos = i + 1
         but_w = (F.when(but_pos == 0, 1.0).when(pos < but_pos, BEFORE_BUT)
                  .when(pos > but_pos, AFTER_BUT).otherwise(1.0))

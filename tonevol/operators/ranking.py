@@ -14,7 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+
+def _bucket_count(df: DataFrame) -> int:
+    """As many buckets as a shuffle has partitions, so that ranks use all tasks."""
+    return max(8, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,7 +28,7 @@ def _on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def prefix_sums(df: DataFrame, group_cols: Sequence[str], order_col: str, sum_cols: Sequence[str],
-                n_buckets: int = DEFAULT_BUCKETS, bound_cols: Sequence[str] | None = None) -> DataFrame:
+                n_buckets: int | None = None, bound_cols: Sequence[str] | None = None) -> DataFrame:
     """Add ``<c>_before``: the sum of c over rows of the group with a smaller ``order_col``.
 
     ``df`` must hold one row per (group, order value). Bucket boundaries are
@@ -34,6 +37,7 @@ def prefix_sums(df: DataFrame, group_cols: Sequence[str], order_col: str, sum_co
     """
     group_cols = list(group_cols)
     bound_cols = list(group_cols if bound_cols is None else bound_cols)
+    n_buckets = n_buckets or _bucket_count(df)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.groupBy(*bound_cols).agg(
         F.percentile_approx(F.col(order_col).cast("double"), probs, 10000).alias("_bounds"))

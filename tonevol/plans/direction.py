@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tonevol import config
 from tonevol.operators.ranking import exact_quantiles, roc_auc, roc_points
 from tonevol.plans.panel import clean_panel_of
-from tonevol.session import checkpoint_dir, memo
+from tonevol.session import checkpoint_dir, memo, remember
 
 FEATURES_A = list(config.MARKET_FEATURES)
 FEATURES_B = list(config.MARKET_FEATURES) + list(config.SENTIMENT_FEATURES)
@@ -82,14 +82,11 @@ def score(model: PipelineModel, rows: DataFrame, prob_col: str) -> DataFrame:
 
 def _fingerprint(train: DataFrame) -> str:
     row = train.agg(F.count("*").alias("n"),
-                    F.sum(F.xxhash64("ticker", "date", "vol_up") % 1000003).alias("h")).first()
+                    F.sum(F.xxhash64("ticker", "date", "vol_up", *FEATURES_B) % 1000003).alias("h")).first()
     key = f"{row['n']}|{row['h']}|{sorted(GBT_PARAMS.items())}|{FEATURES_B}"
     return hashlib.sha1(key.encode()).hexdigest()[:16]
 
 
-_MODELS: dict[tuple[str, str], tuple[PipelineModel, PipelineModel]] = {}
-
-
 ROWS_PER_TRAIN_PARTITION = 250_000
 
 
@@ -104,9 +101,10 @@ def direction_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel,
     exists, saved there under a fingerprint of the training rows so a later
     session with the same rows loads them instead of refitting.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    if key in _MODELS:
-        return _MODELS[key]
+    return remember(spark, data_dir, "direction_models", lambda: _fitted_models(spark, data_dir))
+
+
+def _fitted_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, PipelineModel]:
     train = features_of(spark, data_dir).where(F.col("split") == "train")
     store = checkpoint_dir(spark)
     base = f"{store.rstrip('/')}/tonevol-models/{_fingerprint(train)}" if store else None
@@ -118,9 +116,8 @@ def direction_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel,
     missing = [n for n in specs if n not in models]
     if missing:
         n_rows = train.count()
-        parts = max(1, min(spark.sparkContext.defaultParallelism,
-                           math.ceil(n_rows / ROWS_PER_TRAIN_PARTITION)))
-        rows = train.repartition(parts).persist()
+        parts = max(1, math.ceil(n_rows / ROWS_PER_TRAIN_PARTITION))
+        rows = train.repartition(parts, "ticker", "date").persist()
         errors: list[BaseException] = []
 
         def fit(name: str) -> None:
@@ -139,8 +136,7 @@ def direction_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel,
             raise errors[0]
         if base:
             save_models((models["a"], models["b"]), base)
-    _MODELS[key] = (models["a"], models["b"])
-    return _MODELS[key]
+    return models["a"], models["b"]
 
 
 def save_models(models: tuple[PipelineModel, PipelineModel], out_dir: str) -> str:

@@ -144,12 +144,10 @@ def quality_report_text(panel: DataFrame, start: _dt.date = config.STUDY_START,
     """Lines of the saved text report: period, tickers, shape and the missing shares."""
     head = panel.agg(F.count("*").alias("n"),
                      F.array_join(F.array_sort(F.collect_set("ticker")), ", ").alias("t")).first()
-    lines = ["DATASET QUALITY REPORT", "", f"Period  : {start} -> {end}",
-             f"Tickers : {head['t'] or ''}",
-             f"Shape   : {head['n']:,} rows x {len(panel.columns)} columns", "", "MISSING VALUES"]
-    for r in quality_report(panel).orderBy("column_position").collect():
-        lines.append(f"  {r['column_name']:<30} {r['missing_pct']:.1f}% missing")
-    return lines
+    missing = quality_report(panel).orderBy("column_position").collect()
+    return [f"ticker-days from {start} until {end}: {head['n']}", f"tickers: {head['t'] or 'none'}",
+            f"columns: {len(panel.columns)}, of which {len(missing)} have missing values (percent of rows)",
+            *(f"{r['missing_pct']:.1f}\t{r['column_name']}" for r in missing)]
 
 
 def write_panel(panel: DataFrame, out_dir: str, fmt: str = "parquet") -> str:

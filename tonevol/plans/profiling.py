@@ -216,25 +216,17 @@ def linear_trend(clean: DataFrame, xs: Sequence[str] = TREND_XS, y: str = "volat
                        "slope", "intercept", "r", "p", "n")
 
 
-# Largest sample taken with a top-k (its buffer holds the sample); larger samples
-# select by a distributed rank cut instead.
-MAX_TOP_K = 200_000
-
-
 def sample_rows(clean: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
     """A seeded, repeatable sample of ``n`` complete rows, independent of partitioning.
 
     Each row's rank is a hash of (seed, ticker, date); the ``n`` smallest win,
-    so every row is equally likely and reruns pick the same rows. Small
-    samples are a top-n taken per partition before the merge; when ``n``
-    covers every row all rows are returned; otherwise the n-th smallest hash
-    is found by exact distributed rank selection and rows up to it are kept.
+    so every row is equally likely and reruns pick the same rows. The n-th
+    smallest hash is found by exact distributed rank selection and rows up to
+    it are kept; when ``n`` covers every row all rows are returned.
     """
     rows = clean.where(F.col("volatility_21d").isNotNull() & F.col("polygon_sentiment_mean").isNotNull())
     cols = ["ticker", "date", "volatility_21d", "polygon_sentiment_mean", "fear_greed_value"]
     key = F.xxhash64(F.lit(seed), F.col("ticker"), F.col("date"))
-    if n <= MAX_TOP_K:
-        return rows.orderBy(key, "ticker", "date").limit(n).select(*cols)
     total = rows.count()
     if n >= total:
         return rows.select(*cols)
@@ -261,19 +253,16 @@ def rolling_sentiment_smooth(clean: DataFrame, benchmark: str = config.BENCHMARK
                        F.avg("polygon_sentiment_mean").over(w).alias("sentiment_7"))
 
 
-def crisis_period_tags(clean: DataFrame, periods: DataFrame, max_period_days: int = 5_000_000) -> DataFrame:
+def crisis_period_tags(clean: DataFrame, periods: DataFrame) -> DataFrame:
     """Each clean row once per named period containing its date (both ends), else once with NULL.
 
     Periods are expanded to their days and equi-joined on date: a range join
-    becomes a hash join whose build side (period days) is size-checked before
-    it is broadcast.
+    becomes a hash join, broadcast or shuffled as adaptive execution finds fit.
     """
     days = (periods.where(F.col("start_date") <= F.col("end_date"))
             .select("period_name", F.explode(F.sequence("start_date", "end_date")).alias("date")))
-    n_days = days.count()
-    side = F.broadcast(days) if n_days <= max_period_days else days
     return clean.select("ticker", "date", "parkinson_vol", "volatility_21d", "polygon_sentiment_mean") \
-        .join(side, "date", "left").select(
+        .join(days, "date", "left").select(
         "ticker", "date", "period_name", "parkinson_vol", "volatility_21d", "polygon_sentiment_mean")
 
 

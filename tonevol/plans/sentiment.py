@@ -12,8 +12,8 @@ from tonevol.functions.dates import calendar, in_window
 from tonevol.functions.sentiment import Lexicon, score_texts
 from tonevol.operators.fill import densify_daily
 from tonevol.sources.news import news_articles
-from tonevol.sources.posts import choose_source, score_posts
-from tonevol.session import memo
+from tonevol.sources.posts import choose_source, score_posts, source_report
+from tonevol.session import memo, remember
 from tonevol.sources.tables import Tables
 
 T = config.POLARITY_THRESHOLD
@@ -33,17 +33,13 @@ def scored_articles_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return memo(spark, data_dir, "scored_articles", lambda: scored_articles(Tables(spark, data_dir)))
 
 
-_SOURCES: dict[tuple[str, str], str | None] = {}
-
-
 def chosen_posts_of(spark: SparkSession, data_dir: str) -> tuple[str | None, DataFrame | None]:
     """(source name, scored posts) of the first usable post source, built once per session."""
-    import os
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    if key not in _SOURCES:
+    def choose() -> str | None:
         chosen = choose_source(post_candidates(Tables(spark, data_dir)))
-        _SOURCES[key] = chosen[0] if chosen else None
-    name = _SOURCES[key]
+        return chosen[0] if chosen else None
+
+    name = remember(spark, data_dir, "post_source", choose)
     if name is None:
         return None, None
     tables = Tables(spark, data_dir)
@@ -205,3 +201,30 @@ def news_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("item").alias("level"), "response_id", "fetched_at", "pos", "article_id", "ticker",
         "published_utc", "reason")
     return pages.unionByName(items)
+
+
+def post_source_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, post counts and usability of each candidate post source, and which one is taken."""
+    return source_report(post_candidates(Tables(spark, data_dir)))
+
+
+def ticker_mentions_daily(posts: DataFrame, bars: DataFrame) -> DataFrame:
+    """Posts that name a stock by cashtag, and their tone, per ticker and day.
+
+    A post counts once for each ticker it names. Tickers that no bar has are ignored.
+    """
+    tags = F.array_distinct(F.transform(
+        F.regexp_extract_all("text", F.lit(r"\$([A-Za-z0-9]+)"), F.lit(1)), lambda t: F.upper(t)))
+    named = posts.select("date", "score", F.explode(tags).alias("ticker")).join(
+        bars.select("ticker").distinct(), "ticker", "left_semi")
+    return named.groupBy("ticker", "date").agg(
+        F.count("*").alias("n_posts"), F.avg("score").alias("mean_score"),
+        F.avg((F.col("score") > 0.2).cast("double")).alias("positive_pct"),
+        F.avg((F.col("score") < -0.2).cast("double")).alias("negative_pct"))
+
+
+def ticker_mentions_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, posts = chosen_posts_of(spark, data_dir)
+    if posts is None:
+        posts = spark.createDataFrame([], "date date, text string, score double")
+    return ticker_mentions_daily(posts, Tables(spark, data_dir).price_bars)

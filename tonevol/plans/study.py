@@ -238,6 +238,27 @@ def regime_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return regime_correlation(h1_rows(spark, data_dir))
 
 
+def regime_trend_lines(h1: DataFrame, points: int = 100) -> DataFrame:
+    """A straight line of next-day volatility on sentiment per regime, at evenly spaced points.
+
+    A regime with fewer than 2 rows, or without spread in sentiment, has no line.
+    """
+    x, y = "polygon_sentiment_mean", "vol_next"
+    sxx, syy, sxy, n = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x), F.regr_count(y, x)
+    fits = with_regime(h1).groupBy("regime").agg(
+        n.alias("n_obs"), F.sqrt(F.try_divide(sxx, n - 1)).alias("spread"), F.min(x).alias("low"), F.max(x).alias("high"),
+        F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"),
+        F.when((n >= 3) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy)).alias("r")).where("n_obs >= 2 AND spread > 1e-8")
+    at = F.col("low") + F.col("point_index") * (F.col("high") - F.col("low")) / (points - 1)
+    return (fits.withColumn("point_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).withColumn("x", at)
+            .select("regime", "point_index", "x", (F.col("intercept") + F.col("slope") * F.col("x")).alias("y_fit"),
+                    "slope", "intercept", clamp_unit(F.col("r")).alias("r"), "n_obs"))
+
+
+def regime_trend_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regime_trend_lines(h1_rows(spark, data_dir))
+
+
 def vix_regime_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return vix_regime_split(h1_rows(spark, data_dir))
 

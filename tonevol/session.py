@@ -84,9 +84,22 @@ def memo(spark: SparkSession, data_dir: str, name: str, build: Callable[[], Data
     return _STORE[key]
 
 
+_VALUES: dict[tuple[str, str, str], object] = {}
+
+
+def remember(spark: SparkSession, data_dir: str, name: str, build: Callable[[], object]):
+    """Build something other than a table (a chosen source, fitted models) once per session and data folder."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
+    if key not in _VALUES:
+        _VALUES[key] = build()
+    return _VALUES[key]
+
+
 def forget(spark: SparkSession | None = None) -> None:
-    """Drop the session's derived tables (all sessions when spark is None)."""
+    """Drop the session's derived tables, choices and models (all sessions when spark is None)."""
     app = spark.sparkContext.applicationId if spark is not None else None
+    for key in [k for k in _VALUES if app is None or k[0] == app]:
+        del _VALUES[key]
     for key in [k for k in _STORE if app is None or k[0] == app]:
         if _STORE[key].is_cached:
             _STORE[key].unpersist()

@@ -62,6 +62,10 @@ def fear_greed_bucket(value: F.Column) -> F.Column:
             .when(value <= 75, 0.5).otherwise(1.0))
 
 
+#: The end of the year 9999; larger stamps are in another unit or malformed.
+LAST_SECOND = 253_402_300_799
+
+
 def fear_greed_entries(feed: DataFrame) -> DataFrame:
     """Every entry of every fetch, with validity flags and its payload position.
 
@@ -77,12 +81,13 @@ def fear_greed_entries(feed: DataFrame) -> DataFrame:
     ts = F.col("e.timestamp")
     val = F.col("e.value")
     valid_value = F.trim(val).rlike(_INTEGER)
-    valid_ts = F.trim(ts).rlike(_INTEGER)
+    seconds = F.trim(ts).try_cast("bigint")
+    valid_ts = F.trim(ts).rlike(_INTEGER) & F.coalesce(seconds.between(0, LAST_SECOND), F.lit(False))
     return entries.select(
         "fetched_at", "http_status", "fetch_ok", "pos",
         val.alias("value"), F.col("e.value_classification").alias("value_classification"),
         ts.alias("timestamp"),
-        F.when(valid_ts, utc_day(F.timestamp_seconds(F.trim(ts).try_cast("bigint"))))
+        F.when(valid_ts, utc_day(F.timestamp_seconds(seconds)))
         .alias("date"),
         F.coalesce(F.col("fetch_ok") & F.col("e").isNotNull() & valid_value & valid_ts
                    & F.col("e.value_classification").isNotNull(), F.lit(False)).alias("entry_ok"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonevol import config
@@ -63,6 +63,29 @@ def candidate_counts(candidates: Sequence[tuple[str, DataFrame]], start: _dt.dat
     return out
 
 
+def source_report(candidates: Sequence[tuple[str, DataFrame]], min_posts: int = MIN_POSTS,
+                  start: _dt.date = config.STUDY_START, end: _dt.date = config.STUDY_END) -> DataFrame:
+    """One row per candidate source: its columns, distinct posts, how many are dated in the window, and which is taken.
+
+    Only ids and dates are read.
+    """
+    rows = None
+    for position, (name, posts) in enumerate(candidates, 1):
+        date, text, label = (_first_present(posts.columns, h) for h in (DATE_HINTS, TEXT_HINTS, LABEL_HINTS))
+        day = utc_day(parse_post_time(F.col(date).cast("string"))) if date else F.lit(None).cast("date")
+        days = posts.select("post_id", day.alias("day")).groupBy("post_id").agg(F.min("day").alias("day"))
+        inside = F.count_if(F.coalesce(in_window(F.col("day"), start, end), F.lit(False)))
+        one = days.agg(F.count("*").alias("n_posts"), F.count_if(F.col("day").isNull()).alias("undated_posts"),
+                       inside.alias("in_window_posts")).select(
+            F.lit(position).alias("position"), F.lit(name).alias("source"), F.lit(date).cast("string").alias("date_column"),
+            F.lit(text).cast("string").alias("text_column"), F.lit(label).cast("string").alias("label_column"),
+            "n_posts", "undated_posts", "in_window_posts",
+            ((F.col("in_window_posts") >= min_posts) & F.lit(date is not None and text is not None)).alias("usable"))
+        rows = one if rows is None else rows.union(one)
+    first = F.min(F.when(F.col("usable"), F.col("position"))).over(Window.partitionBy())
+    return rows.withColumn("chosen", F.coalesce(F.col("position") == first, F.lit(False)))
+
+
 def choose_source(candidates: Sequence[tuple[str, DataFrame]], min_posts: int = MIN_POSTS,
                   start: _dt.date = config.STUDY_START,
                   end: _dt.date = config.STUDY_END) -> tuple[str, DataFrame] | None:

@@ -66,4 +66,7 @@ def start_bar_feature_stream(spark: SparkSession, landing: str, state_root: str,
 
 
 def stored_features(spark: SparkSession, state_root: str) -> DataFrame | None:
-    return VersionedTable(spark, f"{state_root}/features").read()
+    """The streamed features of every bar: its close, returns and volatilities."""
+    stored = VersionedTable(spark, f"{state_root}/features").read()
+    return None if stored is None else stored.select(
+        "date", "ticker", "close", "returns", "volatility_21d", "parkinson_vol", "volume_change", "intraday_range")

@@ -60,8 +60,8 @@ def common_shingles(docs: DataFrame, size: int = 5) -> np.ndarray:
     counted = docs.select("text").mapInArrow(lambda it: _frequent(it, size), "shingle long, n long")
     total = docs.count()
     rows = (counted.groupBy("shingle").agg(F.sum("n").alias("n"))
-            .where(F.col("n") > max(20, total // COMMON)).select("shingle").toPandas())
-    return np.sort(rows["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
+            .where(F.col("n") > max(20, total // COMMON)).select("shingle").toArrow())
+    return np.sort(rows["shingle"].to_numpy().view(np.uint64))
 
 
 def _sketch(values: np.ndarray, common: np.ndarray) -> np.ndarray:

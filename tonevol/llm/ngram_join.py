@@ -40,6 +40,8 @@ SKETCH = 20
 CELL = 1000
 LEAF = 16
 COMMON = 1000
+#: Up to this many ids (16 MB) of texts to verify go to every task; more are joined by a shuffle of the texts.
+BROADCAST_IDS = 2_000_000
 
 
 def _frequent(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -191,7 +193,9 @@ def _set_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
 def verified(docs: DataFrame, pairs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """The pairs ``a, b`` whose whole shingle sets reach the similarity."""
     pairs = materialize(pairs, "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     sets = materialize(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
                        .mapInArrow(lambda it: _set_rows(it, size), "doc_id long, shingles array<long>"), "shingles")
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")

@@ -5,14 +5,18 @@
 2. The shingles are hashed into ``GROUPS`` groups and counted: a text is a point.
    The summed coordinate minima of two points bound their sets' overlap from above.
 3. Texts meet in blocks, one for each shingle of a sketch. Blocks that hold many
-   texts are dealt out in cells of ``CELL`` points.
+   texts are dealt out in cells of ``CELL`` points. Only texts that share a block
+   with others get their points attached.
 4. In a cell, the points are packed by size into leaves with coordinate maxima.
    Leaves, then points, whose bound is below the needed overlap are passed over.
-   The pairs left are verified on the whole sets.
+   The pairs left are verified on the whole sets, made anew from the packed texts,
+   which travel once for each pair.
 
-A first pass links each point to the first one of its cell that it may match, so a
-group of n near copies costs about n comparisons; a second pass compares what is
-still in different components.
+A first pass takes the ``FIRST`` fullest blocks of each text and links each point to the
+first one of its cell that it may match, so a group of n near copies costs about n
+comparisons. A second pass takes all blocks and compares what is still in different
+components. There, blocks are split by size too: linked sets lie in the same size class
+or in neighbouring ones.
 
 The sketch is a text's shingles with the lowest hashes: up to ``SKETCH`` of those
 that are not common, and as many common ones where these are over a third of the set.
@@ -23,11 +27,12 @@ probability below 0.375 ** 20, about 3e-9, and one between small sets never.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonevol.llm.batches import key_bounds, slices, whole_keys
@@ -40,8 +45,11 @@ SKETCH = 20
 CELL = 1000
 LEAF = 16
 COMMON = 1000
-#: Up to this many ids (16 MB) of texts to verify go to every task; more are joined by a shuffle of the texts.
-BROADCAST_IDS = 2_000_000
+FIRST = 5
+#: Texts that are compared with one head in one task.
+MEMBERS = 100
+#: Up to this many pairs to verify (about 100 MB) go to every task; for more, the texts are joined to them by a shuffle.
+BROADCAST_PAIRS = 500_000
 
 
 def _frequent(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -74,6 +82,20 @@ def _sketch(values: np.ndarray, common: np.ndarray) -> np.ndarray:
     return sketch
 
 
+def _packed_counts(counts: np.ndarray) -> list[bytes]:
+    """Each row in the narrowest of 1, 2 or 4 bytes a number."""
+    tops = counts.max(axis=1, initial=0)
+    return [row.astype(np.uint8 if top < 1 << 8 else np.uint16 if top < 1 << 16 else np.uint32).tobytes()
+            for row, top in zip(counts, tops)]
+
+
+def _unpacked_counts(rows: list[bytes]) -> np.ndarray:
+    kinds = {GROUPS: np.uint8, 2 * GROUPS: np.uint16, 4 * GROUPS: np.uint32}
+    if all(len(row) == GROUPS for row in rows):
+        return np.frombuffer(b"".join(rows), np.uint8).reshape(-1, GROUPS)
+    return np.stack([np.frombuffer(row, kinds[len(row)]).astype(np.uint32) for row in rows])
+
+
 def _points(batches: Iterator[pa.RecordBatch], common: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = shingle_sets(batch["text"], size)
@@ -84,8 +106,7 @@ def _points(batches: Iterator[pa.RecordBatch], common: np.ndarray, size: int) ->
             known = common[np.minimum(np.searchsorted(common, values), len(common) - 1)] == values
         group = (mix(values) >> np.uint64(40)).astype(np.int64) % GROUPS
         owner = np.repeat(np.arange(len(sets)), lengths)
-        counts = np.bincount(owner * GROUPS + group, minlength=len(sets) * GROUPS)
-        counts = np.minimum(counts, 65535).astype(np.uint16).reshape(-1, GROUPS)
+        counts = np.bincount(owner * GROUPS + group, minlength=len(sets) * GROUPS).reshape(-1, GROUPS)
         ends = np.cumsum(lengths)
         prints, sketches = [], []
         for seed in (0x5851F42D4C957F2D, 0x14057B7EF767814F):
@@ -98,7 +119,7 @@ def _points(batches: Iterator[pa.RecordBatch], common: np.ndarray, size: int) ->
         yield pa.record_batch([
             batch["doc_id"], pa.array(lengths), pa.array(prints[0]), pa.array(prints[1]),
             pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
-            pa.array([row.tobytes() for row in counts], type=pa.binary()),
+            pa.array(_packed_counts(counts), type=pa.binary()),
         ], ["doc_id", "n_shingles", "print_a", "print_b", "sketch", "counts"])
 
 
@@ -143,38 +164,46 @@ def open_matches(ids: np.ndarray, sizes: np.ndarray, counts: np.ndarray, groups:
     return pairs
 
 
-def _cell_pairs(batches: Iterator[pa.RecordBatch], percent: int, last: bool) -> Iterator[pa.RecordBatch]:
+def _first_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for table in whole_keys(batches, "cell"):
         ids, sizes = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy()
-        groups = table["component"].to_numpy()
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), dtype=np.uint16).reshape(-1, GROUPS)
+        counts = _unpacked_counts(table["counts"].to_pylist())
+        bounds = key_bounds(table["cell"].to_numpy())
+        pairs: set[tuple[int, int]] = set()
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            pairs.update(first_matches(ids[a:b], sizes[a:b], counts[a:b], percent))
+        yield _pair_batch(pairs)
+
+
+def _open_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """A pair that meets in several blocks comes from the lowest of them alone, and there from its larger size class."""
+    for table in whole_keys(batches, "cell"):
+        ids, sizes, groups, blocks, classes, tops = (
+            table[c].to_numpy() for c in ("doc_id", "n_shingles", "component", "block", "size_class", "top_class"))
+        counts = _unpacked_counts(table["counts"].to_pylist())
         bounds = key_bounds(table["cell"].to_numpy())
         pairs: set[tuple[int, int]] = set()
-        blocks, sketches = table["block"].to_numpy(), {}
+        sketches: dict[int, frozenset[int]] = {}
         for a, b in zip(bounds[:-1], bounds[1:]):
-            if b - a < 2:
+            if (groups[a:b] == groups[a]).all():
                 continue
-            if last:
-                if (groups[a:b] == groups[a]).all():
+            for i, j in open_matches(ids[a:b], sizes[a:b], counts[a:b], groups[a:b], percent):
+                if max(classes[a + i], classes[a + j]) != tops[a]:
                     continue
-                for i, j in open_matches(ids[a:b], sizes[a:b], counts[a:b], groups[a:b], percent):
-                    left, right = (sketches.setdefault(a + k, frozenset(table["sketch"][int(a + k)].as_py())) for k in (i, j))
-                    if min(left & right) == blocks[a]:
-                        pairs.add((ids[a + i], ids[a + j]))
-            else:
-                pairs.update(first_matches(ids[a:b], sizes[a:b], counts[a:b], percent))
-        flat = np.array(sorted(pairs), dtype=np.int64).reshape(-1, 2)
-        yield pa.record_batch([pa.array(flat.min(axis=1)), pa.array(flat.max(axis=1))], ["a", "b"])
+                left, right = (sketches.setdefault(a + k, frozenset(table["sketch"][int(a + k)].as_py())) for k in (i, j))
+                if min(left & right) == blocks[a]:
+                    pairs.add((ids[a + i], ids[a + j]))
+        yield _pair_batch(pairs)
 
 
-def _candidates(cells: DataFrame, percent: int, last: bool) -> DataFrame:
-    """Pairs of texts that may match, from rows ``cell, block, doc_id, component, n_shingles, counts, sketch``.
+def _pair_batch(pairs: set[tuple[int, int]]) -> pa.RecordBatch:
+    flat = np.array(sorted(pairs), dtype=np.int64).reshape(-1, 2)
+    return pa.record_batch([pa.array(flat.min(axis=1)), pa.array(flat.max(axis=1))], ["a", "b"])
 
-    In the last pass, a pair that meets in several blocks comes from the lowest of them alone.
-    """
-    order = ["cell", "component", "doc_id"]
-    return (cells.select(*order, "block", "n_shingles", "counts", *(["sketch"] if last else [])).repartition("cell").sortWithinPartitions(*order)
-            .mapInArrow(lambda it: _cell_pairs(it, percent, last), "a long, b long").where("a != b").distinct())
+
+def _size_class(percent: int) -> Column:
+    """Sizes of linked sets differ by a factor of 100 / ``percent`` at most, so their classes by one."""
+    return F.floor(F.log("n_shingles") / math.log(100 / min(percent, 99)) + 1e-9).cast("int")
 
 
 def _parts(rows: str) -> F.Column:
@@ -190,18 +219,47 @@ def _set_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
                               ["doc_id", "shingles"])
 
 
+def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        texts = [text.encode() for text in batch["text"].to_pylist()]
+        yield pa.record_batch([batch["doc_id"], batch["places"], pa.array([len(text) for text in texts], pa.int64()),
+                               pa.array([pa.compress(text, "zstd", asbytes=True) for text in texts], pa.binary())],
+                              ["doc_id", "places", "n_bytes", "packed"])
+
+
+def _linked(batches: Iterator[pa.RecordBatch], percent: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Compare each text with the head before it; a head has the lowest id of its rows, so it comes first."""
+    head = np.zeros(0, np.uint64)
+    for batch in slices(batches, 200):
+        texts = [pa.decompress(packed, n, "zstd", asbytes=True) if n else b""
+                 for packed, n in zip(batch["packed"].to_pylist(), batch["n_bytes"].to_pylist())]
+        sets = shingle_sets(pa.array(texts, pa.binary()).cast(pa.string()), size)
+        links = set()
+        for a, b, own in zip(batch["a"].to_pylist(), batch["doc_id"].to_pylist(), sets):
+            if a == b:
+                head = own
+                continue
+            shared = int((head[np.minimum(np.searchsorted(head, own), len(head) - 1)] == own).sum())
+            if 100 * shared >= percent * (len(head) + len(own) - shared):
+                links.add((a, b))
+        yield _pair_batch(links)
+
+
 def verified(docs: DataFrame, pairs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
-    """The pairs ``a, b`` whose whole shingle sets reach the similarity."""
+    """The pairs ``a, b`` (a below b, both with words) whose whole shingle sets reach the similarity."""
     pairs = materialize(pairs, "candidates")
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    sets = materialize(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
-                       .mapInArrow(lambda it: _set_rows(it, size), "doc_id long, shingles array<long>"), "shingles")
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b"))
-    shared = F.size(F.array_intersect("left", "right"))
-    return both.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b")
+    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / MEMBERS).alias("parts"))
+    dealt = pairs.join(parts, "a").withColumn("part", F.pmod(F.xxhash64("b"), "parts"))
+    places = (dealt.select(F.col("a").alias("doc_id"), "a", "part").distinct()
+              .union(dealt.select(F.col("b").alias("doc_id"), "a", "part"))
+              .groupBy("doc_id").agg(F.collect_list(F.struct("a", "part")).alias("places")))
+    if pairs.count() <= BROADCAST_PAIRS:
+        places = F.broadcast(places)
+    packed = docs.join(places, "doc_id").select("doc_id", "places", "text").mapInArrow(
+        _packed_texts, "doc_id long, places array<struct<a: long, part: long>>, n_bytes long, packed binary")
+    return (packed.select("doc_id", "n_bytes", "packed", F.inline("places")).repartition("a", "part")
+            .sortWithinPartitions("a", "part", "doc_id")
+            .mapInArrow(lambda it: _linked(it, percent, size), "a long, b long"))
 
 
 def jaccard_components(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
@@ -221,35 +279,45 @@ def jaccard_components(docs: DataFrame, percent: int = 80, size: int = 5) -> Dat
     equal = points.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("text_id"))
     texts = points.join(equal.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi")
 
-    sketched = texts.select("doc_id", F.explode("sketch").alias("block"))
-    blocks = sketched.groupBy("block").agg(F.count("*").alias("n"), F.min("doc_id").alias("head")).where("n > 1")
-    members = materialize(
-        sketched.join(blocks, "block").join(texts.select("doc_id", "n_shingles", "counts", "sketch"), "doc_id"), "blocks")
+    sketched = texts.select("doc_id", _size_class(percent).alias("size_class"), F.explode("sketch").alias("block"))
+    filled = sketched.groupBy("block").agg(F.count("*").alias("n")).where("n > 1")
+    members = materialize(sketched.join(filled, "block"), "blocks")
 
+    fullest = Window.partitionBy("doc_id").orderBy(F.desc("n"), "block")
+    first = members.withColumn("rank", F.row_number().over(fullest)).where(F.col("rank") <= FIRST).select("block", "doc_id")
+    heads = first.groupBy("block").agg(F.count("*").alias("n"), F.min("doc_id").alias("head")).where("n > 1")
     own = F.pmod(F.xxhash64("doc_id"), _parts("n")).cast("int")
     parts = F.when(F.col("doc_id") == F.col("head"), F.sequence(F.lit(0), _parts("n") - 1)).otherwise(F.array(own))
-    cells = (members.withColumn("part", F.explode(parts)).withColumn("cell", F.xxhash64("block", "part"))
-             .withColumn("component", F.when(F.col("doc_id") == F.col("head"), 0).otherwise(1).cast("long")))
-    links = materialize(verified(docs, _candidates(cells, percent, last=False), percent, size), "links")
+    cells = (first.join(heads, "block").withColumn("part", F.explode(parts))
+             .select("doc_id", F.xxhash64("block", "part").alias("cell")))
+    near = (cells.join(points.select("doc_id", "n_shingles", "counts"), "doc_id")
+            .repartition("cell").sortWithinPartitions("cell", "doc_id")
+            .mapInArrow(lambda it: _first_pairs(it, percent), "a long, b long").distinct())
+    links = materialize(verified(docs, near, percent, size), "links")
 
     found = connected_components(links, "a", "b")
     named = (members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .withColumn("component", F.coalesce("component", "doc_id")))
-    tops = (named.groupBy("block").agg(F.min_by("component", "doc_id").alias("main"), F.count("*").alias("n"),
-                                       F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low != high"))
-    rest = named.drop("n").join(tops, "block").withColumn("is_main", F.col("component") == F.col("main"))
-    sides = rest.groupBy("block").agg(F.count_if(F.col("is_main")).alias("mains"), F.count_if(~F.col("is_main")).alias("others"))
-    split = rest.join(sides, "block").withColumn(
+             .select("block", "doc_id", "size_class", F.coalesce("component", "doc_id").alias("component"),
+                     F.explode(F.array("size_class", F.col("size_class") + 1)).alias("top_class")))
+    block = ["block", "top_class"]
+    tops = (named.groupBy(*block).agg(F.min_by("component", "doc_id").alias("main"), F.max("size_class").alias("highest"),
+                                      F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low != high AND highest = top_class").select(*block, "main"))
+    rest = materialize(named.join(tops, block).withColumn("is_main", F.col("component") == F.col("main")), "open")
+    sides = rest.groupBy(*block).agg(F.count_if(F.col("is_main")).alias("mains"), F.count_if(~F.col("is_main")).alias("others"))
+    split = rest.join(sides, block).withColumn(
         "part", F.pmod(F.xxhash64("doc_id"), F.when(F.col("is_main"), _parts("mains")).otherwise(_parts("others"))).cast("int"))
-    with_others = F.transform(F.sequence(F.lit(0), _parts("others") - 1), lambda k: F.xxhash64("block", F.lit(0), "part", k))
-    with_mains = F.transform(F.sequence(F.lit(0), _parts("mains") - 1), lambda k: F.xxhash64("block", F.lit(0), k, "part"))
+    with_others = F.transform(F.sequence(F.lit(0), _parts("others") - 1), lambda k: F.xxhash64(*block, F.lit(0), "part", k))
+    with_mains = F.transform(F.sequence(F.lit(0), _parts("mains") - 1), lambda k: F.xxhash64(*block, F.lit(0), k, "part"))
     among = F.when(_parts("others") > 1, F.transform(
         F.sequence(F.lit(0), _parts("others") - 1),
-        lambda k: F.xxhash64("block", F.lit(1), F.least(k, "part"), F.greatest(k, "part")))).otherwise(F.array().cast("array<long>"))
-    open_cells = split.withColumn(
-        "cell", F.explode(F.when(F.col("is_main"), with_others).otherwise(F.concat(with_mains, among))))
-    more = verified(docs, _candidates(open_cells, percent, last=True), percent, size)
+        lambda k: F.xxhash64(*block, F.lit(1), F.least(k, "part"), F.greatest(k, "part")))).otherwise(F.array().cast("array<long>"))
+    open_cells = split.select("doc_id", "component", "size_class", *block, F.explode(
+        F.when(F.col("is_main"), with_others).otherwise(F.concat(with_mains, among))).alias("cell"))
+    still_open = (open_cells.join(points.select("doc_id", "n_shingles", "counts", "sketch"), "doc_id")
+                  .repartition("cell").sortWithinPartitions("cell", "component", "doc_id")
+                  .mapInArrow(lambda it: _open_pairs(it, percent), "a long, b long").distinct())
+    more = verified(docs, still_open, percent, size)
 
     groups = connected_components(links.union(more), "a", "b")
     named_texts = equal.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left").select(

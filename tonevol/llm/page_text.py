@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tonevol.llm.batches import key_bounds, slices, whole_keys
 from tonevol.llm.words import word_hashes
+from tonevol.session import materialize
 
 GROUP = 300
 RUN = 8
@@ -170,8 +171,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
     named = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html", host.alias("host"))
-    groups = named.groupBy("host").agg(F.ceil(F.count("*") / GROUP).alias("groups"))
-    dealt = named.join(groups, "host").withColumn("cell", F.xxhash64("host", F.pmod(F.xxhash64("page_id"), "groups")))
+    # Written first, so that the planner knows this table's size before it decides how to move the pages.
+    groups = materialize(named.groupBy("host").agg(F.ceil(F.count("*") / GROUP).alias("groups")).where("groups > 1"), "hosts")
+    dealt = named.join(groups, "host", "left").withColumn(
+        "cell", F.xxhash64("host", F.pmod(F.xxhash64("page_id"), F.coalesce("groups", F.lit(1)))))
     blocks = dealt.select("cell", "page_id", "url", "html").mapInArrow(
         _parsed, "cell long, page_id long, url string, blocks array<string>, roles array<int>")
     return (blocks.repartition("cell").sortWithinPartitions("cell")

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -42,6 +43,18 @@ def test_records_round_trip(spark, tmp_path):
     assert found == wanted
 
 
+def test_control_characters_and_rare_spaces_keep_their_tokens():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        encoder = token_records.ChunkEncoder(file.read())
+    odd = [*map(chr, range(33)), "\x7f", "\x85", "\xa0", "\u2003", "\u2028", "\u3000"]
+    texts = [form.format(c) for c in odd for form in ("abc{}", "abc{} def", "{}abc", "abc {0} 12{0}", "a{}b")]
+    ids, bounds = encoder.encode(pa.array(texts))
+    for i, text in enumerate(texts):
+        assert ids[bounds[i]: bounds[i + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_a_damaged_record_is_an_error(tmp_path):
     import io
     import struct

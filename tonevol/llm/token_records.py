@@ -126,7 +126,7 @@ class ChunkEncoder:
         positions = np.flatnonzero(begins)
         ends = np.append(positions[1:], len(raw))
         places = self._places(run_hashes(raw, positions),
-                              lambda i: raw[positions[i]: ends[i]].tobytes().decode("utf-8", "replace").strip())
+                              lambda i: raw[positions[i]: ends[i]].tobytes().decode("utf-8", "replace").rstrip(" \t\n\v\f\r"))
         sizes = self.sizes[places]
         after = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.starts[places] - after[:-1], sizes) + np.arange(after[-1])]

@@ -22,7 +22,10 @@ from tonevol.session import checkpoint_dir
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told; texts that are null or have no letter go."""
-    found = predict_languages(docs, fit_languages(docs)).where("lang_pred != 'und'")
+    model = fit_languages(docs)
+    if model is None:  # Without labels to learn from, any text with a letter may be in a language.
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(docs, model).where("lang_pred != 'und'")
     return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 

@@ -1,0 +1,11 @@
+"""Stages of the corpus pipeline on small made-up tables."""
+
+import corpus_pipeline
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def test_texts_stay_when_no_document_has_a_language_label(spark):
+    texts = ["plain words", "слова", None, "", "12 !?"]
+    docs = spark.createDataFrame([(i, t, None, "a", 0) for i, t in enumerate(texts)], SCHEMA)
+    assert sorted(r["doc_id"] for r in corpus_pipeline.identified(spark, docs, "").collect()) == [0, 1]

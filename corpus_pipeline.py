@@ -17,34 +17,51 @@ from tonevol.llm.language_id import fit_languages, predict_languages
 from tonevol.llm.mixing import mixed_sizes
 from tonevol.llm.ngram_join import jaccard_components
 from tonevol.llm.token_records import read_records, write_records
-from tonevol.session import checkpoint_dir
+from tonevol.session import checkpoint_dir, materialize
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """The same rows with a ``row_key`` each, written once so that every later read finds the same keys."""
+    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
+def by_key(rows: DataFrame) -> DataFrame:
+    """Keyed rows with the key in place of ``doc_id``, which may be null or repeated."""
+    return rows.withColumn("doc_id", F.col("row_key"))
 
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told; texts that are null or have no letter go."""
-    model = fit_languages(docs)
+    rows = keyed(docs)
+    model = fit_languages(by_key(rows))
     if model is None:  # Without labels to learn from, any text with a letter may be in a language.
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = predict_languages(docs, model).where("lang_pred != 'und'")
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+        return rows.where(F.col("text").rlike(r"\p{L}")).select(docs.columns)
+    found = predict_languages(by_key(rows), model).where("lang_pred != 'und'")
+    return rows.join(found.select(F.col("doc_id").alias("row_key")), "row_key", "left_semi").select(docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest doc_id."""
-    groups = jaccard_components(docs).where("doc_id = component_id")
-    return docs.join(groups.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near copies: the one with the smallest doc_id, or any without an id if none has one."""
+    rows = keyed(docs)
+    groups = jaccard_components(by_key(rows)).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    return rows.join(kept.select("row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = contained_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows, items = keyed(docs), keyed(spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    leaks = contained_items(by_key(rows), items.withColumn("item_id", F.col("row_key")))
+    return rows.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents of the source mix, whole, and as often as the mix takes them."""
-    taken = mixed_sizes(docs).where("taken > 0").select("doc_id", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    return docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    rows = keyed(docs)
+    taken = mixed_sizes(rows, row_key="row_key").where("taken > 0").select(
+        "row_key", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    return rows.join(taken, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
 
 
 def token_records(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,3 +9,20 @@ def test_texts_stay_when_no_document_has_a_language_label(spark):
     texts = ["plain words", "слова", None, "", "12 !?"]
     docs = spark.createDataFrame([(i, t, None, "a", 0) for i, t in enumerate(texts)], SCHEMA)
     assert sorted(r["doc_id"] for r in corpus_pipeline.identified(spark, docs, "").collect()) == [0, 1]
+
+
+def test_documents_without_an_id_or_with_repeated_ids_are_rows_of_their_own(spark, tmp_path):
+    base = "one two three four five six seven eight nine ten"
+    rows = [(None, base), (None, "another text that has nothing in common with it"), (3, base), (3, base), (3, "a third text of some other words")]
+    docs = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in rows], SCHEMA)
+    assert corpus_pipeline.identified(spark, docs, "").count() == 5
+    kept = corpus_pipeline.distinct_texts(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(0, rows[1][1]), (3, base), (3, rows[4][1])])
+    spark.createDataFrame([(None, base)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.decontaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in clean) == sorted([(0, rows[1][1]), (3, rows[4][1])])
+
+
+def test_the_mix_meets_its_target_with_repeated_ids(spark):
+    docs = spark.createDataFrame([(i % 3 or None, "w " * 10, "en", "ab"[i % 2], 0) for i in range(60)], SCHEMA)
+    assert corpus_pipeline.mixed(spark, docs, "").count() == 90

@@ -45,18 +45,22 @@ def source_targets(sources: DataFrame, share: float = 1.5, epochs: float = 2.0)
                     F.least("most", F.coalesce(F.col("common_level") * F.col("weight"), "most")).alias("target")))
 
 
-def mixed_sizes(docs: DataFrame, share: float = 1.5, epochs: float = 2.0, seed: int = 7) -> DataFrame:
+def mixed_sizes(docs: DataFrame, share: float = 1.5, epochs: float = 2.0, seed: int = 7,
+                row_key: str | None = None) -> DataFrame:
     """Return ``doc_id, source, size, source_size, target, taken`` for every document.
 
     ``size`` is the number of words (runs of characters other than ASCII white space; a
     null text has none). ``taken`` is how many of them the mix takes, repeats counted: the
     sum over a source is its rounded target, so at most one document of it is taken in
     part. A null source is one source. An empty table gives an empty result, and so does
-    a reordered table the same one; repeated rows count one by one.
+    a reordered table the same one; repeated rows count one by one. ``row_key`` names a column
+    that tells rows with equal or no doc_id apart; the result has it, too.
     """
+    keys = [row_key] if row_key else []
+    drawn = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
     sized = materialize(docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        (F.xxhash64("doc_id", F.lit(seed)) / F.lit(2.0 ** 64) + 0.5).alias("key")), "sizes")
+        *keys, "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        (drawn / F.lit(2.0 ** 64) + 0.5).alias("key")), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     targets = source_targets(repeating_weights(sources), share, epochs).join(
         sources.select(F.col("source").alias("of"), "n"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
@@ -67,14 +71,14 @@ def mixed_sizes(docs: DataFrame, share: float = 1.5, epochs: float = 2.0, seed:
     ranges = (placed.groupBy("source", "range").agg(F.sum("size").alias("words"))
               .select(F.col("source").alias("of"), F.col("range").alias("in_range"),
                       F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("words_before")))
-    inside = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size", *keys).rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("size").over(inside), F.lit(0)) + F.col("words_before")
     budget = F.round("target").cast("long")
     whole = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
     left = budget - whole * F.col("source_size") - F.col("before")
     return (placed.join(ranges, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("in_range")))
             .withColumn("before", before)
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select(*keys, "doc_id", "source", "size", "source_size", "target",
                     (whole * F.col("size") + F.greatest(F.lit(0), F.least("size", left))).cast("long").alias("taken")))
 
 

@@ -3,8 +3,9 @@
 A page's blocks are either furniture by their markup (menus, adverts, forms, comments),
 part of an article, or open. The word streams of a host's pages are joined, and their
 suffixes sorted by the first ``RUN`` words: equal neighbours from distinct pages are text
-that repeats across the site. Open blocks covered by such runs are dropped. An article's
-own words are kept even if other pages quote them.
+that repeats across the site. Blocks covered by such runs are dropped. For an article's
+block, more pages must hold them, so its words are kept even if a few other pages quote
+them. Articles that would lose nearly all words are copies of each other, and stay.
 
 A host with many pages is dealt out in groups of about ``GROUP`` pages; what repeats
 across a site repeats within each group.
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from tonevol.session import materialize
 GROUP = 300
 RUN = 8
 PAGES = 3
+#: Pages that must hold a run before it counts against an article's block; on a small host, half of its pages do.
+ARTICLE_PAGES = 10
 COVERED = 0.8
 
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
@@ -107,15 +111,14 @@ def page_blocks(page: str) -> tuple[list[str], list[int]]:
     return blocks, roles
 
 
-def repeated_words(words: np.ndarray, pages: np.ndarray) -> np.ndarray:
-    """Which words stand in a run of ``RUN`` words that ``PAGES`` distinct pages hold.
+def page_runs(words: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts of all runs of ``RUN`` words, each one's number, and by number a first start and how many distinct pages hold it.
 
     Suffix ranks are doubled from 1 word to ``RUN``; a run doesn't cross a page's end.
     """
     n = len(words)
-    covered = np.zeros(n, dtype=bool)
     if n < RUN:
-        return covered
+        return (np.zeros(0, dtype=np.int64),) * 4
     rank = np.unique(words, return_inverse=True)[1].astype(np.int64)
     length = 1
     while length < RUN:
@@ -124,18 +127,38 @@ def repeated_words(words: np.ndarray, pages: np.ndarray) -> np.ndarray:
         rank = np.unique(rank * (n + 1) + after + 1, return_inverse=True)[1].astype(np.int64)
         length *= 2
     whole = np.flatnonzero(pages[: n - RUN + 1] == pages[RUN - 1:])
-    held = np.unique(rank[whole] * (pages.max() + 1) + pages[whole])
-    often = np.bincount(held // (pages.max() + 1), minlength=n + 1) >= PAGES
-    hits = whole[often[rank[whole]]]
-    edges = np.bincount(hits, minlength=n + 1) - np.bincount(np.minimum(hits + RUN, n), minlength=n + 1)
-    return np.cumsum(edges[:n]) > 0
+    _, first, number = np.unique(rank[whole], return_index=True, return_inverse=True)
+    held = np.unique(number * (pages.max(initial=0) + 1) + pages[whole])
+    return whole, number, whole[first], np.bincount(held // (pages.max(initial=0) + 1), minlength=len(first))
+
+
+def covered_shares(hits: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The share of each block's words that the runs starting at ``hits`` cover."""
+    n = int(firsts[-1])
+    edges = np.bincount(hits, minlength=n + 1) - np.bincount(hits + RUN, minlength=n + 1)
+    sums = np.concatenate([[0], np.cumsum(np.cumsum(edges[:n]) > 0)])
+    return (sums[firsts[1:]] - sums[firsts[:-1]]) / np.maximum(np.diff(firsts), 1)
+
+
+def kept_blocks(blocks: list[str], roles: list[int], sizes: np.ndarray, drop: np.ndarray) -> list[str]:
+    """A page's blocks without the dropped ones; articles of which too little would be left stay whole."""
+    article = np.array(roles, dtype=int) == ARTICLE
+    if sizes[article & ~drop].sum() <= (1 - COVERED) * sizes[article].sum():
+        drop = drop & ~article
+    return [x for x, gone in zip(blocks, drop) if not gone]
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         found = [page_blocks(x or "") for x in batch["html"].to_pylist()]
-        yield pa.record_batch([*(batch[c] for c in ("cell", "page_id", "url")), pa.array([x[0] for x in found], pa.list_(pa.string())),
-                               pa.array([x[1] for x in found], pa.list_(pa.int32()))], ["cell", "page_id", "url", "blocks", "roles"])
+        yield pa.record_batch([*(batch[c] for c in ("site", "cell", "page_id", "url")), pa.array([x[0] for x in found], pa.list_(pa.string())),
+                               pa.array([x[1] for x in found], pa.list_(pa.int32()))], ["site", "cell", "page_id", "url", "blocks", "roles"])
+
+
+def _page_words(blocks: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pages' words, each block's first one, and each word's page."""
+    words, firsts = word_hashes(pa.array([x for page in blocks for x in page], pa.string()))
+    return words, firsts, np.repeat(np.repeat(np.arange(len(blocks)), [len(x) for x in blocks]), np.diff(firsts))
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,21 +167,21 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for a, b in zip(bounds[:-1], bounds[1:]):
             part = table.slice(a, b - a)
-            blocks, roles = part["blocks"].to_pylist(), part["roles"].to_pylist()
-            flat = [x for page in blocks for x in page]
-            words, firsts = word_hashes(pa.array(flat, pa.string()))
-            page_of_block = np.repeat(np.arange(b - a), [len(x) for x in blocks])
-            covered = repeated_words(words, np.repeat(page_of_block, np.diff(firsts)))
-            sums = np.concatenate([[0], np.cumsum(covered)])
-            share = (sums[firsts[1:]] - sums[firsts[:-1]]) / np.maximum(np.diff(firsts), 1)
-            at = 0
+            shared = part.filter(pc.is_valid(part["run"]))
+            part = part.filter(pc.is_null(part["run"]))
+            blocks, roles, site = part["blocks"].to_pylist(), part["roles"].to_pylist(), part["site"][0].as_py()
+            words, firsts, pages = _page_words(blocks)
+            starts, number, first, held = page_runs(words, pages)
+            needed = min(ARTICLE_PAGES, max(PAGES, -(-len(blocks) // 2)))
+            is_article = np.array([kind == ARTICLE for kinds in roles for kind in kinds], dtype=bool)
+            drop = np.where(is_article, *(covered_shares(starts[held[number] >= least], firsts) >= COVERED for least in (needed, PAGES)))
+            at, sizes = 0, np.diff(firsts)
             for page, kinds in zip(blocks, roles):
-                if ARTICLE in kinds:
-                    texts.append("\n".join(x for x, kind in zip(page, kinds) if kind == ARTICLE))
-                else:
-                    texts.append("\n".join(x for x, own in zip(page, share[at: at + len(page)]) if own < COVERED))
+                own = slice(at, at + len(page))
+                texts.append("\n".join(kept_blocks(page, kinds, sizes[own], drop[own])))
                 at += len(page)
-        yield pa.record_batch([table[c].combine_chunks() for c in ("page_id", "url")] + [pa.array(texts, pa.string())],
+        pages_only = table.filter(pc.is_null(table["run"]))
+        yield pa.record_batch([pages_only[c].combine_chunks() for c in ("page_id", "url")] + [pa.array(texts, pa.string())],
                               ["page_id", "url", "text"])
 
 
@@ -174,10 +197,13 @@ def main_text(pages: DataFrame) -> DataFrame:
     # Written first, so that the planner knows this table's size before it decides how to move the pages.
     groups = materialize(named.groupBy("host").agg(F.ceil(F.count("*") / GROUP).alias("groups")).where("groups > 1"), "hosts")
     dealt = named.join(groups, "host", "left").withColumn(
-        "cell", F.xxhash64("host", F.pmod(F.xxhash64("page_id"), F.coalesce("groups", F.lit(1)))))
-    blocks = dealt.select("cell", "page_id", "url", "html").mapInArrow(
-        _parsed, "cell long, page_id long, url string, blocks array<string>, roles array<int>")
-    return (blocks.repartition("cell").sortWithinPartitions("cell")
+        "cell", F.xxhash64("host", F.pmod(F.xxhash64("page_id"), F.coalesce("groups", F.lit(1))))).withColumn(
+        "site", F.when(F.col("groups").isNotNull(), F.xxhash64("host")))
+    blocks = dealt.select("site", "cell", "page_id", "url", "html").mapInArrow(
+        _parsed, "site long, cell long, page_id long, url string, blocks array<string>, roles array<int>")
+    none = F.lit(None).cast("long")
+    rows = blocks.select("*", none.alias("run"), none.alias("pages"))
+    return (rows.repartition("cell").sortWithinPartitions("cell")
             .mapInArrow(_extracted, "page_id long, url string, text string"))
 
 

@@ -7,8 +7,8 @@ that repeats across the site. Blocks covered by such runs are dropped. For an ar
 block, more pages must hold them, so its words are kept even if a few other pages quote
 them. Articles that would lose nearly all words are copies of each other, and stay.
 
-A host with many pages is dealt out in groups of about ``GROUP`` pages; what repeats
-across a site repeats within each group.
+A host with many pages is dealt out in groups of about ``GROUP`` pages. The pages that
+hold a run are then counted over the whole host, and each group gets its repeated runs.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonevol.llm.batches import key_bounds, slices, whole_keys
-from tonevol.llm.words import word_hashes
+from tonevol.llm.words import mix, word_hashes
 from tonevol.session import materialize
 
 GROUP = 300
@@ -132,6 +132,14 @@ def page_runs(words: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndar
     return whole, number, whole[first], np.bincount(held // (pages.max(initial=0) + 1), minlength=len(first))
 
 
+def run_keys(words: np.ndarray, starts: np.ndarray, sites: np.ndarray | int) -> np.ndarray:
+    """A hash of the ``RUN`` words from each start and their site."""
+    sums = np.asarray(sites, dtype=np.int64).view(np.uint64) + np.zeros(len(starts), dtype=np.uint64)
+    for k in range(RUN):
+        sums = sums * np.uint64(0x9E3779B97F4A7C15) + words[starts + k]
+    return mix(sums).view(np.int64)
+
+
 def covered_shares(hits: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """The share of each block's words that the runs starting at ``hits`` cover."""
     n = int(firsts[-1])
@@ -161,6 +169,24 @@ def _page_words(blocks: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.nda
     return words, firsts, np.repeat(np.repeat(np.arange(len(blocks)), [len(x) for x in blocks]), np.diff(firsts))
 
 
+def _site_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many pages of a batch hold each run of words, by site and cell."""
+    for batch in slices(batches):
+        words, _, pages = _page_words(batch["blocks"].to_pylist())
+        starts = np.flatnonzero(pages[: max(len(words) - RUN + 1, 0)] == pages[RUN - 1:])
+        page, sites, cells = pages[starts], batch["site"].to_numpy(), batch["cell"].to_numpy()
+        runs = run_keys(words, starts, sites[page])
+        order = np.lexsort((page, cells[page], runs))
+        runs, page = runs[order], page[order]
+        new = np.ones(len(runs), dtype=bool)
+        new[1:] = (runs[1:] != runs[:-1]) | (page[1:] != page[:-1])
+        runs, cell = runs[new], cells[page[new]]
+        begins = np.ones(len(runs), dtype=bool)
+        begins[1:] = (runs[1:] != runs[:-1]) | (cell[1:] != cell[:-1])
+        at = np.flatnonzero(begins)
+        yield pa.record_batch([pa.array(runs[at]), pa.array(cell[at]), pa.array(np.diff(np.append(at, len(runs))))], ["run", "cell", "pages"])
+
+
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_keys(batches, "cell"):
         bounds = key_bounds(table["cell"].to_numpy())
@@ -173,6 +199,10 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, firsts, pages = _page_words(blocks)
             starts, number, first, held = page_runs(words, pages)
             needed = min(ARTICLE_PAGES, max(PAGES, -(-len(blocks) // 2)))
+            if site is not None:
+                needed = ARTICLE_PAGES
+                at = pc.index_in(pa.array(run_keys(words, first, site)), shared["run"].combine_chunks())
+                held = pc.fill_null(shared["pages"].combine_chunks().take(at), 1).to_numpy(zero_copy_only=False)
             is_article = np.array([kind == ARTICLE for kinds in roles for kind in kinds], dtype=bool)
             drop = np.where(is_article, *(covered_shares(starts[held[number] >= least], firsts) >= COVERED for least in (needed, PAGES)))
             at, sizes = 0, np.diff(firsts)
@@ -202,7 +232,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     blocks = dealt.select("site", "cell", "page_id", "url", "html").mapInArrow(
         _parsed, "site long, cell long, page_id long, url string, blocks array<string>, roles array<int>")
     none = F.lit(None).cast("long")
-    rows = blocks.select("*", none.alias("run"), none.alias("pages"))
+    if groups.isEmpty():
+        rows = blocks.select("*", none.alias("run"), none.alias("pages"))
+    else:
+        blocks = materialize(blocks, "blocks")
+        runs = blocks.where("site IS NOT NULL").select("site", "cell", "blocks").mapInArrow(_site_runs, "run long, cell long, pages long")
+        often = runs.groupBy("run").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= PAGES)
+        shared = runs.select("run", "cell").join(often, "run").distinct()
+        rows = blocks.unionByName(shared, allowMissingColumns=True)
     return (rows.repartition("cell").sortWithinPartitions("cell")
             .mapInArrow(_extracted, "page_id long, url string, text string"))
 

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -101,12 +102,13 @@ def tokenizer_file():
 def test_texts_encoded_in_chunks_equal_whole_texts(tokenizer_file):
     tokenizer = Tokenizer.from_file(tokenizer_file)
     with open(tokenizer_file, encoding="utf-8") as file:
-        encoder = packing.TextEncoder(file.read())
+        encoder = packing.ByteLevelEncoder(file.read())
     draw = random.Random(2)
     marks = ["a", "The", "'s", "'", "\u00e9", "\u65e5", "1", "23", "!", "...", " ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003",
              "\u2028", "\u3000", "\x00", "<|endoftext|>", "\u200b", "\ufeff", "_", "\u180e", "\u1680"]
     texts = ["".join(draw.choice(marks) for _ in range(draw.randint(0, 40))) for _ in range(3000)]
-    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode([*texts, None])] == [
+    ids, bounds = encoder.encode(pa.array([*texts, None]))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [
         *(tokenizer.encode(t, add_special_tokens=False).ids for t in texts), []]
 
 

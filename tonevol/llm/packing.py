@@ -11,7 +11,6 @@ the next island. Only piece lengths travel; pieces of one length stand in for ea
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -19,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tonevol.llm.batches import slices
+from tonevol.llm.token_records import ChunkEncoder
+from tonevol.llm.words import EXACT_BYTES
 from tonevol.session import materialize
 
 CAPACITY = 2048
@@ -30,56 +30,52 @@ ISLANDS = 4
 ROUNDS = 3
 PACKINGS = 4
 CHILDREN = 12
-KNOWN_CHUNKS = 1_000_000
 
-# Characters that the tokenizer's split pattern takes as white space. It never joins what
-# stands before white space with what follows, so a text can be encoded in such chunks.
-_SPACE = r" \t\n\r\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+class ByteLevelEncoder(ChunkEncoder):
+    """Encodes texts by chunks for tokenizers that keep white space and join one space with what follows it.
 
+    A chunk begins at white space after something else, and between an ASCII letter and a
+    digit or mark. White space beyond ASCII stays with its neighbours.
+    """
 
-class TextEncoder:
-    """Encodes whole texts with a byte-level tokenizer, each different chunk once."""
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+    BYTES = EXACT_BYTES
+    DROPPED = ""
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The token ids of every text, as unsigned 32-bit little-endian numbers; a null text has none."""
-        if len(self.known) > KNOWN_CHUNKS:
-            self.known = {}
-        chunks = [_CHUNK.findall(text or "") for text in texts]
-        new = list(set().union(*chunks).difference(self.known))
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(found.ids, dtype="<u4").tobytes()
-        for own in chunks:
-            yield b"".join(map(self.known.__getitem__, own))
+    def _begins(self, raw: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        kinds = self.CLASSES[raw]
+        begins = np.zeros(len(raw), dtype=bool)
+        begins[1:] = (kinds[1:] > 0) & (kinds[:-1] > 0) & (kinds[1:] + kinds[:-1] == 3)
+        after_word = (kinds[1:] == 0) & (kinds[:-1] > 0) & (raw[:-1] < 128)
+        after_word[1:] |= (kinds[2:] == 0) & (raw[1:-1] >= 128) & (raw[:-2] >= 0xC3) & (raw[:-2] <= 0xDF)  # A letter of two bytes.
+        begins[1:] |= after_word
+        begins[firsts] = True
+        return begins
 
 
-_ENCODERS: dict[int, TextEncoder] = {}
+_ENCODERS: dict[int, ByteLevelEncoder] = {}
 
 
-def _encoder(definition: str) -> TextEncoder:
+def _encoder(definition: str) -> ByteLevelEncoder:
     """One encoder for each worker process and tokenizer, so that what it knows serves all of its tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     key = hash(definition)
     if key not in _ENCODERS:
-        _ENCODERS[key] = TextEncoder(definition)
+        _ENCODERS[key] = ByteLevelEncoder(definition)
     return _ENCODERS[key]
 
 
 def _cut(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
     encoder = _encoder(definition)
-    end = np.array([end_id], dtype="<u4").tobytes()
-    for batch in slices(batches, 200):
+    end = np.array([end_id], dtype="<u4")
+    for batch in slices(batches, 500):
         rows = []
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
-            ids += end
-            total = len(ids) // 4
+        joined, bounds = encoder.encode(batch["text"])
+        for k, doc_id in enumerate(batch["doc_id"].to_pylist()):
+            ids = np.concatenate([joined[bounds[k]: bounds[k + 1]], end], dtype="<u4")
+            total = len(ids)
             starts = [0, *range(total % capacity or capacity, total, capacity)]
             for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], total])):
-                rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start: 4 * stop])))
+                rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[start: stop])))
         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))],
                               ["doc_id", "piece", "start", "length", "ids_crc32"])
 
@@ -160,12 +156,12 @@ def evolved(lengths: np.ndarray, packings: list[np.ndarray], capacity: int, seed
     """
     draw = np.random.default_rng(seed)
     everything = np.full(len(lengths), -1, dtype=np.int32)
-    while len(packings) < PACKINGS:
+    least = fewest_sequences(lengths, capacity)
+    while len(packings) < PACKINGS and all(p.max() + 1 > least for p in packings):
         spread = 0.02 * len(packings) + 0.02 * (seed % ISLANDS)
         order = np.argsort(-lengths * (1 + spread * draw.random(len(lengths))), kind="stable")
         packings = [*packings, best_fit(lengths, order, everything, capacity)]
     ranked = sorted(((badness(lengths, p, capacity), k, p) for k, p in enumerate(packings)), key=lambda x: x[:2])
-    least = fewest_sequences(lengths, capacity)
     for k in range(CHILDREN):
         if ranked[0][0][0] == least:
             break

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tonevol.llm.batches import slices
-from tonevol.llm.words import run_hashes, text_bytes
+from tonevol.llm.words import IGNORING_CASE, run_hashes, text_bytes
 from tonevol.session import checkpoint_dir
 
 LENGTH = struct.Struct("<QI")
@@ -69,12 +69,22 @@ class ChunkEncoder:
     SLOTS = 1 << 21
     KEPT_IDS = 1 << 24
     CLASSES = _classes()
+    BYTES = IGNORING_CASE
+    DROPPED = " \t\n\v\f\r"
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self._clear()
 
+    def _begins(self, raw: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """Whether a chunk begins at each byte; ``firsts`` are the first bytes of texts."""
+        kinds = self.CLASSES[raw]
+        begins = kinds > 0
+        begins[1:] &= (kinds[:-1] == 0) | (kinds[1:] + kinds[:-1] == 3)
+        begins[firsts] = kinds[firsts] > 0
+        return begins
+
     def _clear(self) -> None:
         self.slots = np.full(self.SLOTS, -1, dtype=np.int64)
         self.keys, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -118,15 +128,10 @@ class ChunkEncoder:
         if len(self.ids) > self.KEPT_IDS:
             self._clear()
         raw, starts = text_bytes(texts)
-        kinds = self.CLASSES[raw]
-        begins = kinds > 0
-        begins[1:] &= (kinds[:-1] == 0) | (kinds[1:] + kinds[:-1] == 3)
-        cuts = starts[:-1][starts[:-1] < len(raw)]
-        begins[cuts] = kinds[cuts] > 0
-        positions = np.flatnonzero(begins)
+        positions = np.flatnonzero(self._begins(raw, starts[:-1][starts[:-1] < len(raw)]))
         ends = np.append(positions[1:], len(raw))
-        places = self._places(run_hashes(raw, positions),
-                              lambda i: raw[positions[i]: ends[i]].tobytes().decode("utf-8", "replace").rstrip(" \t\n\v\f\r"))
+        places = self._places(run_hashes(raw, positions, self.BYTES),
+                              lambda i: raw[positions[i]: ends[i]].tobytes().decode("utf-8", "replace").rstrip(self.DROPPED))
         sizes = self.sizes[places]
         after = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.starts[places] - after[:-1], sizes) + np.arange(after[-1])]

@@ -38,7 +38,7 @@ def _byte_values() -> np.ndarray:
     return table
 
 
-_BYTE_VALUES = _byte_values()
+IGNORING_CASE = _byte_values()
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _POWERS: dict[str, np.ndarray] = {}
 
@@ -78,14 +78,18 @@ def word_bounds(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     return positions, np.searchsorted(positions, starts)
 
 
-def run_hashes(raw: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """A hash of the bytes from every position to the next; white space and the case of A-Z don't count."""
+#: Byte values with which white space and the case of letters count in a hash.
+EXACT_BYTES = mix(np.arange(1, 257, dtype=np.uint64) * _MULTIPLIER)
+
+
+def run_hashes(raw: np.ndarray, positions: np.ndarray, values: np.ndarray = IGNORING_CASE) -> np.ndarray:
+    """A hash of the bytes from every position to the next; by default, white space and the case of A-Z don't count."""
     hashes = np.empty(len(positions), dtype=np.uint64)
     at = 0
     while at < len(positions):
         to = max(at + 1, int(np.searchsorted(positions, positions[at] + WINDOW_BYTES)))
         end = int(positions[to]) if to < len(positions) else len(raw)
-        piece = _BYTE_VALUES[raw[positions[at]: end]]
+        piece = values[raw[positions[at]: end]]
         piece *= _powers("up", _MULTIPLIER, len(piece))[: len(piece)]
         local = positions[at: to] - positions[at]
         hashes[at: to] = np.add.reduceat(piece, local) * _powers("down", _INVERSE, len(piece))[local]

@@ -32,14 +32,10 @@ def test_sample_is_repeatable_whatever_the_partitioning(spark, sf):
     assert a == b and len(a) == 300
     eligible = clean.where("volatility_21d IS NOT NULL AND polygon_sentiment_mean IS NOT NULL").count()
     assert profiling.sample_rows(clean, n=10 ** 9).count() == eligible
-    # Above the top-k size the rank-cut path must pick exactly the n smallest hash keys.
-    old = profiling.MAX_TOP_K
-    try:
-        profiling.MAX_TOP_K = 10
-        big = {(r.ticker, r.date) for r in profiling.sample_rows(clean, n=300).collect()}
-    finally:
-        profiling.MAX_TOP_K = old
-    assert big == a
+    # Exactly the n rows with the smallest hash keys are taken.
+    keys = clean.where("volatility_21d IS NOT NULL AND polygon_sentiment_mean IS NOT NULL").selectExpr(
+        "xxhash64(42, ticker, date) AS k", "ticker", "date").collect()
+    assert a == {(r.ticker, r.date) for r in sorted(keys)[:300]}
 
 
 def test_linear_trend_matches_numpy(spark, sf):

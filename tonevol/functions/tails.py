@@ -52,6 +52,13 @@ def t_upper_p(t: Column, df: Column) -> Column:
     return F.when(ok, F.when(t >= 0, half).otherwise(1.0 - half))
 
 
+def f_upper_p(f: Column, df1: Column, df2: Column) -> Column:
+    """P(F >= f) for an F distribution with df1 and df2 degrees of freedom."""
+    a, b = df1.cast("double"), df2.cast("double")
+    return F.when(f.isNotNull() & (a > 0) & (b > 0), F.when(f <= 0, 1.0).otherwise(
+        _call(_BETA, "regularizedBeta", b / (b + a * f), b / 2.0, a / 2.0)))
+
+
 def pearson_t_p(r: Column, n: Column) -> Column:
     """Two-sided p of a Pearson r over n pairs: t = r sqrt((n-2)/(1-r^2)), n-2 df; 0 if |r| = 1."""
     rr = r.cast("double")

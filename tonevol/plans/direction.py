@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonevol import config
+from tonevol.operators.bootstrap import resampled_areas
 from tonevol.operators.ranking import exact_quantiles, roc_auc, roc_points
 from tonevol.plans.panel import clean_panel_of
 from tonevol.session import checkpoint_dir, memo, remember
@@ -101,11 +102,13 @@ def direction_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel,
     exists, saved there under a fingerprint of the training rows so a later
     session with the same rows loads them instead of refitting.
     """
-    return remember(spark, data_dir, "direction_models", lambda: _fitted_models(spark, data_dir))
+    return remember(spark, data_dir, "direction_models", lambda: fitted_models(features_of(spark, data_dir)))
 
 
-def _fitted_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, PipelineModel]:
-    train = features_of(spark, data_dir).where(F.col("split") == "train")
+def fitted_models(features: DataFrame) -> tuple[PipelineModel, PipelineModel]:
+    """Models A and B of the training rows of a feature table, loaded if they were saved before."""
+    spark = features.sparkSession
+    train = features.where(F.col("split") == "train")
     store = checkpoint_dir(spark)
     base = f"{store.rstrip('/')}/tonevol-models/{_fingerprint(train)}" if store else None
     specs = {"a": FEATURES_A, "b": FEATURES_B}
@@ -188,42 +191,13 @@ def model_comparison(features: DataFrame, scores: DataFrame) -> DataFrame:
         .orderBy("model")
 
 
-def _poisson_one(u: F.Column, kmax: int = 12) -> F.Column:
-    """Poisson(1) draw by inverting its CDF at a uniform u."""
-    cdf, term = 0.0, math.exp(-1.0)
-    cases = []
-    for k in range(kmax):
-        cdf += term
-        cases.append((cdf, k))
-        term /= (k + 1)
-    expr = F.lit(kmax)
-    for c, k in reversed(cases):
-        expr = F.when(u < c, F.lit(k)).otherwise(expr)
-    return expr
-
-
 def bootstrap_auc_gain(scores: DataFrame, n_boot: int = 500, seed: int = 42) -> DataFrame:
     """Paired bootstrap of AUC(prob_b) - AUC(prob_a) over the test rows.
 
-    Every replicate resamples the rows with Poisson(1) multiplicities drawn
-    from a hash of (seed, replicate, ticker, date), the same for both models;
-    all replicates run as one job and zero weights are dropped at once.
+    Every replicate draws as many rows as there are, with replacement, the same for both models.
     """
-    rep = scores.select("ticker", "date", "vol_up", "prob_a", "prob_b",
-                        F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("replicate"))
-    h = F.xxhash64(F.lit(seed), F.col("replicate"), F.col("ticker"), F.col("date"))
-    u = F.shiftrightunsigned(h, 11).cast("double") / float(2 ** 53)
-    weighted = rep.withColumn("w", _poisson_one(u)).where(F.col("w") > 0)
-    # Both models' scores stacked under a model key: one counting and prefix-sum pass
-    # serves every (replicate, model) pair.
-    stacked = weighted.select("replicate", "vol_up", "w", F.explode(F.array(
-        F.struct(F.lit("a").alias("model"), F.col("prob_a").alias("prob")),
-        F.struct(F.lit("b").alias("model"), F.col("prob_b").alias("prob")))).alias("m")) \
-        .select("replicate", "vol_up", "w", "m.model", "m.prob")
-    aucs = roc_auc(stacked, "vol_up", "prob", ["replicate", "model"], "w", "auc", bound_cols=["model"])
-    gains = aucs.groupBy("replicate").agg(
-        (F.max(F.when(F.col("model") == "b", F.col("auc"))) - F.max(F.when(F.col("model") == "a", F.col("auc"))))
-        .alias("gain"))
+    areas = resampled_areas(scores, "vol_up", ["prob_a", "prob_b"], ["ticker", "date"], n_boot, seed)
+    gains = scores.sparkSession.createDataFrame([(float(g),) for g in (areas[:, 1] - areas[:, 0]) if g == g], "gain double")
     full = roc_auc(scores, "vol_up", "prob_a", [], out_col="a").withColumn("_one", F.lit(1)).join(
         roc_auc(scores, "vol_up", "prob_b", [], out_col="b").withColumn("_one", F.lit(1)), "_one")
     summary = gains.agg(F.avg("gain").alias("gain_mean"), F.percentile("gain", 0.025).alias("ci_low"),

@@ -20,7 +20,7 @@ from tonevol.sources.posts import choose_source, score_posts
 from tonevol.session import memo
 from tonevol.sources.tables import Tables
 
-CALENDAR_DAYS = 2192  # days from 2020-01-01 up to, not including, 2026-01-01
+CALENDAR_DAYS = (config.STUDY_END - config.STUDY_START).days + 1  # Both ends included.
 
 
 def daily_sides(spark: SparkSession, tables: Tables, start: _dt.date = config.STUDY_START,

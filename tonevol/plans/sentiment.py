@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tonevol import config
 from tonevol.functions.dates import calendar, in_window
+from tonevol.functions.full_sentiment import analyse_texts, analyser_of
 from tonevol.functions.sentiment import Lexicon, score_texts
 from tonevol.operators.fill import densify_daily
-from tonevol.sources.news import news_articles
+from tonevol.sources.news import feed_completeness, news_articles
 from tonevol.sources.posts import choose_source, score_posts, source_report
 from tonevol.session import memo, remember
 from tonevol.sources.tables import Tables
@@ -50,23 +51,28 @@ def chosen_posts_of(spark: SparkSession, data_dir: str) -> tuple[str | None, Dat
     return name, memo(spark, data_dir, "scored_posts", build)
 
 
-def text_sentiment_scores(tables: Tables, lexicon: Lexicon | None = None) -> DataFrame:
-    """(source, doc_id, score) for every distinct article and every distinct post.
-
-    Articles are scored once per article_id; posts of both post sources once
-    per post_id. All three document sets are unioned before one scoring pass.
-    """
-    lexicon = lexicon or lexicon_of(tables)
+def distinct_texts(tables: Tables) -> DataFrame:
+    """(source, doc_id, text) of every distinct article and every distinct post of both post sources."""
     articles = news_articles(tables.news_responses).groupBy("article_id").agg(
         F.min_by("text", "ticker").alias("text"))
-    docs = (articles.select(F.lit("news").alias("source"), F.col("article_id").alias("doc_id"), "text")
+    return (articles.select(F.lit("news").alias("source"), F.col("article_id").alias("doc_id"), "text")
             .unionByName(tables.post_archive.dropDuplicates(["post_id"]).select(
                 F.lit("post_archive").alias("source"), F.col("post_id").cast("string").alias("doc_id"),
                 F.col("text").cast("string").alias("text")))
             .unionByName(tables.social_posts.dropDuplicates(["post_id"]).select(
                 F.lit("social_posts").alias("source"), F.col("post_id").cast("string").alias("doc_id"),
                 F.col("tweet").cast("string").alias("text"))))
-    return score_texts(docs, "text", lexicon).select("source", "doc_id", "score")
+
+
+def text_sentiment_scores(tables: Tables, lexicon: Lexicon | None = None) -> DataFrame:
+    """(source, doc_id, score) for every distinct article and post, each scored once in one pass."""
+    return score_texts(distinct_texts(tables), "text", lexicon or lexicon_of(tables)).select("source", "doc_id", "score")
+
+
+def full_lexicon_sentiment(tables: Tables) -> DataFrame:
+    """(source, doc_id, score, positive, neutral, negative) of every distinct article and post by the complete rules."""
+    analyser = analyser_of(tables.sentiment_lexicon, tables.sentiment_phrases)
+    return analyse_texts(distinct_texts(tables), "text", ["source", "doc_id"], analyser)
 
 
 def _polarity_aggs(score: str = "score") -> list:
@@ -159,6 +165,11 @@ def text_sentiment_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_sentiment_scores(Tables(spark, data_dir))
 
 
+def full_lexicon_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tone of every distinct article and post by the complete analyser, with shares of positive and negative words."""
+    return full_lexicon_sentiment(Tables(spark, data_dir))
+
+
 def news_articles_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (article, requested ticker) from the raw news pages."""
     return news_articles(Tables(spark, data_dir).news_responses)
@@ -203,6 +214,11 @@ def news_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.unionByName(items)
 
 
+def news_feed_completeness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers whose news pages were or weren't all fetched, so that gaps can be fetched again."""
+    return feed_completeness(Tables(spark, data_dir).news_responses)
+
+
 def post_source_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns, post counts and usability of each candidate post source, and which one is taken."""
     return source_report(post_candidates(Tables(spark, data_dir)))

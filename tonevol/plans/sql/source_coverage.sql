@@ -12,5 +12,5 @@
     UNION ALL
     SELECT 'polygon_sentiment_mean', sum(polygon_article_count)::BIGINT, count(*) FILTER (WHERE polygon_article_count > 0) FROM sides
 )
-SELECT cov.column_name, cov.coverage_pct, vol.total_records, vol.days_covered, vol.total_records / 2192.0 AS records_per_day
+SELECT cov.column_name, cov.coverage_pct, vol.total_records, vol.days_covered, vol.total_records / 2193.0 AS records_per_day
 FROM cov LEFT JOIN vol USING (column_name)

@@ -12,7 +12,7 @@ from tonevol.operators.ranking import rank_sum_test
 from tonevol.operators.regression import ols_hc3
 from tonevol.operators.stats import clamp_unit, group_moments
 from tonevol.plans.panel import clean_panel_of
-from tonevol.plans.profiling import with_next_vol
+from tonevol.plans.profiling import sample_per_group, with_next_vol
 
 H1_COLUMNS = ["date", "polygon_sentiment_mean", "vix", "covid_trend", "parkinson_vol", "vol_next",
               "sent_group", "q25", "q75"]
@@ -259,6 +259,16 @@ def regime_trend_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return regime_trend_lines(h1_rows(spark, data_dir))
 
 
+def regime_sample_rows(h1: DataFrame, n: int = 400, seed: int = 42) -> DataFrame:
+    """Up to ``n`` study days of each volatility regime: those with the smallest seeded hashes of their date."""
+    return sample_per_group(with_regime(h1), "regime", n, seed, ["date"]).select("regime", "date", "polygon_sentiment_mean", "vol_next")
+
+
+def regime_sample_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An equally large, repeatable sample of study days from the calm and the stress regime, for plotting."""
+    return regime_sample_rows(h1_rows(spark, data_dir))
+
+
 def vix_regime_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return vix_regime_split(h1_rows(spark, data_dir))
 

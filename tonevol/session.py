@@ -52,6 +52,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """The shared checkpoint folder, for jobs that must write files; an error if none is configured."""
+    directory = checkpoint_dir(spark)
+    if not directory:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return directory.rstrip("/")
+
+
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Cut the lineage of a frame that several later passes read.
 

@@ -70,6 +70,35 @@ def news_articles(news_responses: DataFrame) -> DataFrame:
                  F.coalesce(F.col("a.description"), F.lit(""))).alias("text"))
 
 
+def feed_completeness(news_responses: DataFrame) -> DataFrame:
+    """One row per requested ticker: whether all of its result pages were fetched.
+
+    A page counts as fetched if any response for it is good: status 200 and a body with a
+    list of results. ``missing_pages`` are the gaps up to ``last_page``, the last one fetched;
+    the chain of pages has ended if that page names no next one (the latest good fetch
+    decides). ``n_articles`` counts the different articles on all good pages.
+    """
+    body = F.try_parse_json("body")
+    pages = news_responses.select("request_ticker", "page_no", "fetched_at", "response_id", "http_status", body.alias("j")).select(
+        "request_ticker", "page_no", "fetched_at", "response_id",
+        F.when(F.col("http_status") == 200, F.try_variant_get("j", "$.results", "array<variant>")).alias("results"),
+        F.try_variant_get("j", "$.next_url", "string").isNull().alias("last"))
+    good = F.col("results").isNotNull()
+    page = F.when(good, F.col("page_no"))
+    chains = pages.groupBy("request_ticker").agg(
+        F.count("*").alias("n_responses"), F.count_if(~good).alias("n_failed"), F.max(page).cast("int").alias("last_page"),
+        F.count_distinct(F.when(page >= 1, page)).alias("fetched"),
+        F.max_by("last", F.when(page.isNotNull(), F.struct("page_no", "fetched_at", "response_id"))).alias("ended"))
+    articles = pages.select("request_ticker", F.explode("results").alias("item")).select(
+        "request_ticker", F.try_variant_get("item", "$.id", "string").alias("id")).where("id IS NOT NULL").distinct() \
+        .groupBy("request_ticker").agg(F.count("*").alias("n"))
+    missing = F.greatest(F.coalesce("last_page", F.lit(0)), F.lit(0)) - F.col("fetched")
+    ended = F.coalesce("ended", F.lit(False))
+    return chains.join(articles, "request_ticker", "left").select(
+        "request_ticker", "n_responses", "n_failed", "last_page", missing.cast("long").alias("missing_pages"),
+        ended.alias("chain_ended"), (ended & (missing == 0)).alias("complete"), F.coalesce("n", F.lit(0)).cast("long").alias("n_articles"))
+
+
 def news_page_quarantine(news_responses: DataFrame) -> DataFrame:
     """Responses that are not 200 or whose body does not parse as a page."""
     pages = _parsed_pages(news_responses).where(~F.col("page_ok"))

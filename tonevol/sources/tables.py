@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 FEED_TABLES = (
     "price_bars", "index_levels", "search_interest", "fear_greed_feed",
     "news_responses", "post_archive", "social_posts", "crisis_periods",
-    "sentiment_lexicon",
+    "sentiment_lexicon", "sentiment_phrases",
 )
 
 

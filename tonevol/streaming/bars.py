@@ -1,4 +1,4 @@
-"""Bars as they land: a latest-fetch bar table and incrementally refreshed features."""
+"""Bars as they land: every key's latest fetch, and features that follow it."""
 
 from __future__ import annotations
 
@@ -8,65 +8,59 @@ from pyspark.sql import functions as F
 from tonevol import config
 from tonevol.functions.dates import in_window
 from tonevol.plans.market import FEATURE_COLUMNS, add_market_features
-from tonevol.streaming.store import VersionedTable, upsert_latest
+from tonevol.streaming.changes import SEQUENCE, ChangeLog, changed_rows, newest_rows
 
 BAR_SCHEMA = ("date date, ticker string, open double, high double, low double, close double, "
               "volume bigint, fetched_at timestamp")
+BAR_COLUMNS = [c.split()[0] for c in BAR_SCHEMA.split(", ")]
 BAR_KEYS = ["ticker", "date"]
 
 
-def merge_bars(store: VersionedTable, batch: DataFrame, batch_id: str) -> DataFrame:
-    """Merge bar fetches into the stored bar table: latest fetched_at per (ticker, date).
+def stored_bars(log: ChangeLog) -> DataFrame | None:
+    """The latest fetch of every bar, whatever the order in which the fetches landed."""
+    rows = log.changes()
+    return None if rows is None else newest_rows(rows.drop(SEQUENCE), BAR_KEYS, ["fetched_at"])
 
-    All eight columns are carried unchanged, NULLs included. The result does
-    not depend on how the fetches are batched, and re-merging changes nothing.
-    """
-    return upsert_latest(store, batch.select(*[c.split()[0] for c in BAR_SCHEMA.split(", ")]),
-                         batch_id, BAR_KEYS, ["fetched_at"])
+
+def merge_bars(log: ChangeLog, fetches: DataFrame, batch: str) -> DataFrame:
+    """Add a batch of bar fetches and return the bar table. All eight columns are kept unchanged, nulls included."""
+    log.append(batch, lambda: newest_rows(fetches.select(*BAR_COLUMNS), BAR_KEYS, ["fetched_at"]))
+    return stored_bars(log)
 
 
-def refresh_features(features: VersionedTable, bars: DataFrame, tickers: DataFrame, batch_id: str) -> DataFrame:
-    """Recompute the features of the touched tickers over their full history; keep the rest.
+def refresh_features(features: ChangeLog, bars: DataFrame, tickers: DataFrame, batch: str) -> DataFrame:
+    """Recompute the features of the given tickers and add the rows that changed; return those.
 
-    A late or corrected bar changes its own row and the windows after it,
-    so each touched ticker is recomputed whole (its history is bounded by
-    the calendar) and the untouched tickers' rows are carried over.
+    A late or corrected bar changes its own row and the windows after it. A ticker's history
+    is bounded by the calendar, so it is recomputed whole.
     """
-    touched = tickers.select("ticker").distinct()
-    in_study = bars.where(in_window(F.col("date"), config.STUDY_START, config.STUDY_END))
-    fresh = add_market_features(in_study.join(touched, "ticker", "left_semi").select(
-        "date", "ticker", "open", "high", "low", "close", "volume"))
-    current = features.read()
-    if features.applied(batch_id) and current is not None:
-        return current
-    if current is None:
-        out = fresh
-    else:
-        out = current.join(touched, "ticker", "left_anti").unionByName(fresh.select(*current.columns))
-    return features.commit(out.select(*FEATURE_COLUMNS), batch_id)
-
-
-def start_bar_feature_stream(spark: SparkSession, landing: str, state_root: str, checkpoint: str):
+    def changed() -> DataFrame:
+        touched = tickers.select("ticker").distinct()
+        own = bars.where(in_window(F.col("date"), config.STUDY_START, config.STUDY_END)).join(touched, "ticker", "left_semi")
+        fresh = add_market_features(own.select("date", "ticker", "open", "high", "low", "close", "volume"))
+        stored = features.read(BAR_KEYS)
+        return changed_rows(fresh, None if stored is None else stored.join(touched, "ticker", "left_semi")).select(*FEATURE_COLUMNS)
+    return features.append(batch, changed)
+
+
+def start_bar_feature_stream(spark: SparkSession, landing: str, state_root: str, checkpoint: str, files_per_batch: int = 1000):
     """Stream bar files from ``landing``; each micro-batch merges bars and refreshes features.
 
-    Restart safety: the stream's offsets and commits live in ``checkpoint``;
-    each micro-batch's id is logged in both stores, so a replayed batch is
-    skipped and nothing is lost or applied twice.
+    The stream's offsets live in ``checkpoint``, and both tables know their batches, so after a
+    restart nothing is lost or applied twice.
     """
-    bars = VersionedTable(spark, f"{state_root}/bars")
-    feats = VersionedTable(spark, f"{state_root}/features")
+    bars, features = ChangeLog(spark, f"{state_root}/bars"), ChangeLog(spark, f"{state_root}/features")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        bid = f"batch-{batch_id:010d}"
-        stored = merge_bars(bars, batch, bid)
-        refresh_features(feats, stored, batch.select("ticker"), bid)
+    def apply(rows: DataFrame, number: int) -> None:
+        batch = f"{number:010d}"
+        refresh_features(features, merge_bars(bars, rows, batch), rows.select("ticker"), batch)
 
-    stream = spark.readStream.schema(BAR_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    stream = spark.readStream.schema(BAR_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).start()
 
 
 def stored_features(spark: SparkSession, state_root: str) -> DataFrame | None:
     """The streamed features of every bar: its close, returns and volatilities."""
-    stored = VersionedTable(spark, f"{state_root}/features").read()
+    stored = ChangeLog(spark, f"{state_root}/features").read(BAR_KEYS)
     return None if stored is None else stored.select(
         "date", "ticker", "close", "returns", "volatility_21d", "parkinson_vol", "volume_change", "intraday_range")

@@ -1,19 +1,16 @@
-"""Incremental refresh of the stored panel as feed batches land.
+"""Refresh the stored panel as feed batches land, recomputing only what a batch touches.
 
 Per batch the refresher
-1. appends each table's rows to its received store (one folder per batch);
-2. merges bar fetches into the latest-fetch bar table and recomputes the
-   features of the touched tickers only;
-3. re-picks and re-scores only the (article, ticker) and post keys the batch
-   touches, and re-aggregates only the days those keys fall on;
-4. rebuilds the calendar-sized side table (macro, trend and mood are
-   fixed-size feeds; text series are densified from the stored daily
-   aggregates) and diffs it against the previous one;
-5. rewrites only the panel rows of touched tickers and of changed days.
 
-A batch id is logged when its panel version commits, so applying a batch
-twice changes nothing and a refresher restarted after a stop resumes from
-the last committed version.
+1. keeps the batch's rows of every feed;
+2. recomputes the features of the tickers that have new bars;
+3. scores only new or corrected articles and new posts, and aggregates only their days again;
+4. rebuilds the calendar-sized table of side series and keeps the days that differ;
+5. adds the panel rows whose features or day changed.
+
+Every step adds to a ``ChangeLog`` under the batch's name. Applying a batch again changes
+nothing, and after a stop the steps that were done are found and the others follow. The panel
+log is written last, so its batches are the record of applied ones.
 """
 
 from __future__ import annotations
@@ -22,274 +19,148 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonevol import config
-from tonevol.functions.dates import calendar, utc_day
+from tonevol.functions.dates import calendar, in_window, utc_day
 from tonevol.functions.sentiment import Lexicon, score_texts
 from tonevol.operators.fill import densify_daily
 from tonevol.plans.panel import assemble_panel
-from tonevol.plans.sentiment import SOCIAL_COLUMNS, T
+from tonevol.plans.sentiment import SOCIAL_COLUMNS, news_daily_unfilled, social_daily_unfilled
 from tonevol.sources.index_feeds import covid_trend_daily, fear_greed_daily, macro_daily
 from tonevol.sources.news import news_items
-from tonevol.sources.posts import choose_source, score_posts
-from tonevol.streaming.bars import merge_bars, refresh_features
-from tonevol.streaming.store import AppendLog, VersionedTable
-
-FEEDS = ["price_bars", "index_levels", "search_interest", "fear_greed_feed", "news_responses",
-         "post_archive", "social_posts", "sentiment_lexicon"]
-NEWS_COLS = ["polygon_sentiment_mean", "polygon_positive_pct", "polygon_negative_pct"]
-
+from tonevol.sources.posts import MIN_POSTS, resolve_posts, score_posts
+from tonevol.streaming.bars import BAR_KEYS, merge_bars, refresh_features
+from tonevol.streaming.changes import SEQUENCE, ChangeLog, changed_rows, newest_rows
 
-def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("month", F.trunc("date", "month"))
+POST_SOURCES = ["post_archive", "social_posts"]
+NEWS_MEASURES = ["polygon_sentiment_mean", "polygon_positive_pct", "polygon_negative_pct"]
+ARTICLE_KEYS = ["article_id", "ticker"]
+#: Feeds of fixed size, kept as landed, and the columns that each gives to the panel.
+SERIES = {"index_levels": "date date, vix double, treasury_yield double", "search_interest": "date date, covid_trend double",
+          "fear_greed_feed": "date date, fear_greed_value int, fear_greed_label string, fear_greed_numeric double"}
 
 
 class PanelRefresher:
-    def __init__(self, spark: SparkSession, root: str, start=config.STUDY_START, end=config.STUDY_END):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.start, self.end = start, end
-        self.store = {name: VersionedTable(spark, f"{self.root}/{name}") for name in
-                      ("bars", "features", "articles", "posts", "news_days", "post_days", "sides", "panel")}
-        jvm = spark._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    # -- received rows
-    def _received_path(self, table: str) -> str:
-        return f"{self.root}/received/{table}"
+    """The panel under ``root`` and all tables that it follows from."""
 
-    def _append(self, table: str, rows: DataFrame, batch_id: str) -> None:
-        """Land a batch's rows once: a fresh attempt folder, skipped if one already committed."""
-        from tonevol.outputs import latest_run, write_run
-        path = f"{self._received_path(table)}/batch={batch_id}"
-        if latest_run(self.spark, path) is None:
-            write_run(rows.write, path)
+    def __init__(self, spark: SparkSession, root: str, lexicon: Lexicon, start=config.STUDY_START, end=config.STUDY_END):
+        self.spark, self.root, self.lexicon = spark, root.rstrip("/"), lexicon
+        self.start, self.end = start, end
 
-    def received(self, table: str) -> DataFrame | None:
-        """All rows received so far: the first committed attempt of every batch."""
-        from tonevol.outputs import committed_runs
-        base = self._Path(self._received_path(table))
-        if not self._fs.exists(base):
-            return None
-        paths = []
-        for st in self._fs.listStatus(base):
-            runs = committed_runs(self.spark, st.getPath().toString())
-            if runs:
-                paths.append(runs[0])
-        return self.spark.read.parquet(*paths) if paths else None
+    def log(self, name: str) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.root}/{name}")
 
     def panel(self) -> DataFrame | None:
-        return self.store["panel"].read()
-
-    # -- one batch
-    def apply(self, batch: dict[str, DataFrame], batch_id: str) -> DataFrame:
-        current = self.panel()
-        if self.store["panel"].applied(batch_id) and current is not None:
-            return current
-        for table, rows in batch.items():
-            self._append(table, rows, batch_id)
-        lexicon_rows = self.received("sentiment_lexicon")
-        lexicon = Lexicon.from_table(lexicon_rows)
-        touched_tickers = self._bars(batch, batch_id)
-        news_days = self._news(batch, batch_id, lexicon)
-        post_days = self._posts(batch_id, lexicon, batch)
-        sides_table = self.store["sides"]
-        sides = sides_table.read()
-        if sides is None or (self._sides_dirty(batch) and not sides_table.applied(batch_id)):
-            sides = sides_table.commit(self._sides(), batch_id)
-        changed_days = self._changed_days(current, sides)
-        return self._panel(touched_tickers, changed_days, sides, batch_id)
-
-    def _bars(self, batch: dict[str, DataFrame], batch_id: str) -> DataFrame | None:
-        rows = batch.get("price_bars")
-        if rows is None:
-            return None
-        stored = merge_bars(self.store["bars"], rows, batch_id)
-        refresh_features(self.store["features"], stored, rows.select("ticker"), batch_id)
-        return rows.select("ticker").distinct()
-
-    def _news(self, batch: dict[str, DataFrame], batch_id: str, lexicon: Lexicon) -> DataFrame | None:
-        rows = batch.get("news_responses")
-        if rows is None:
-            return None
-        table = self.store["articles"]
-        current = table.read()
-        fresh = news_items(rows).where(F.col("published_at").isNotNull() & F.col("article_id").isNotNull())
-        fresh = fresh.select("article_id", "ticker", "published_at", "title", "description", "fetched_at",
-                             "response_id", "pos")
-        keys = fresh.select("article_id", "ticker").distinct()
-        if current is not None and not table.applied(batch_id):
-            old = current.join(keys, ["article_id", "ticker"], "left_semi").select(*fresh.columns)
-            candidates = old.unionByName(fresh)
-        else:
-            candidates = fresh
-        pick = F.max_by(F.struct("published_at", "title", "description", "fetched_at", "response_id", "pos"),
-                        F.struct("fetched_at", "response_id", (-F.col("pos")).alias("p")))
-        chosen = candidates.groupBy("article_id", "ticker").agg(pick.alias("a")).select(
-            "article_id", "ticker", "a.*")
-        chosen = chosen.withColumns({
-            "date": utc_day(F.col("published_at")),
-            "text": F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("description", F.lit("")))})
-        scored = score_texts(chosen, "text", lexicon)
-        if not table.applied(batch_id):
-            out = scored if current is None else current.join(keys, ["article_id", "ticker"], "left_anti") \
-                .unionByName(scored.select(*current.columns))
-            table.commit(out, batch_id)
-        days = fresh.select(utc_day(F.col("published_at")).alias("date")).distinct()
-        if current is not None:
-            days = days.unionByName(current.join(keys, ["article_id", "ticker"], "left_semi").select("date"))
-        days = days.distinct()
-        self._reaggregate(self.store["news_days"], table.read(), days, batch_id, news=True)
-        return days
-
-    def _posts(self, batch_id: str, lexicon: Lexicon, batch: dict[str, DataFrame]) -> DataFrame | None:
-        """Log the batch's new scored posts and return the days they fall on.
-
-        Posts of the chosen source go to an append-only log partitioned by
-        date: a batch writes only its new post_ids, and re-aggregating the
-        touched days reads only those days. When the chosen source changes a
-        new generation of the log starts from every received post of it.
-        """
-        if not any(t in batch for t in ("post_archive", "social_posts")):
-            return None
-        from tonevol.sources.posts import resolve_posts
-        candidates = [(n, self.received(n)) for n in ("post_archive", "social_posts")]
-        chosen = choose_source([(n, df) for n, df in candidates if df is not None], start=self.start, end=self.end)
-        gen_table = self.store["posts"]
-        current_gen = gen_table.read()
-        gen_row = current_gen.first() if current_gen is not None else None
-        if chosen is None:
-            if not gen_table.applied(batch_id):
-                gen_table.commit(self.spark.createDataFrame([("", "none")], "generation string, source string"),
-                                 batch_id)
-            return self.spark.createDataFrame([], "date date")
-        name, resolved = chosen
-        log = AppendLog(self.spark, f"{self.root}/post_log", partition_col="month")
-        if gen_row is not None and gen_row["source"] == name:
-            generation = gen_row["generation"]
-            existing = log.read(generation)
-            if name not in batch:
-                return None
-            arrived = resolve_posts(name, batch[name], self.start, self.end)
-            new = arrived if existing is None else arrived.join(existing.select("post_id"), "post_id", "left_anti")
-            log.append(_with_month(score_posts(new, lexicon)), generation, batch_id)
-            days = arrived.select("date").distinct()
-        else:
-            generation = f"{name}-{batch_id}"
-            log.append(_with_month(score_posts(resolved, lexicon)), generation, batch_id)
-            if not gen_table.applied(batch_id):
-                gen_table.commit(self.spark.createDataFrame([(generation, name)], "generation string, source string"),
-                                 batch_id)
-            days = log.read(generation).select("date").distinct()
-        rows = log.read(generation)
-        self._reaggregate(self.store["post_days"], rows, days, batch_id, news=False)
-        return days
-
-    def _reaggregate(self, table: VersionedTable, rows: DataFrame, days: DataFrame, batch_id: str,
-                     news: bool) -> None:
-        """Recompute the daily aggregates of ``days`` only and merge them into the daily table."""
-        if table.applied(batch_id) and table.read() is not None:
-            return
-        if "month" in rows.columns:
-            # The post log is partitioned by month. The touched months are bounded by the
-            # calendar, so they are listed as literals and the scan reads only those partitions.
-            months = [r[0] for r in days.select(F.trunc("date", "month")).distinct().collect()]
-            hit = rows.where(F.col("month").isin(months)).join(F.broadcast(days), "date", "left_semi").drop("month")
-        else:
-            hit = rows.join(F.broadcast(days), "date", "left_semi")
-        if news:
-            hit = hit.where((F.col("date") >= F.lit(self.start)) & (F.col("date") <= F.lit(self.end)))
-            agg = hit.groupBy("date").agg(
-                F.avg("score").alias("polygon_sentiment_mean"),
-                F.avg((F.col("score") > T).cast("int")).alias("polygon_positive_pct"),
-                F.avg((F.col("score") < -T).cast("int")).alias("polygon_negative_pct"),
-                F.count("score").alias("polygon_article_count"))
-        else:
-            agg = hit.groupBy("date").agg(
-                F.avg("score").alias("twitter_sentiment_mean"), F.stddev_samp("score").alias("twitter_sentiment_std"),
-                F.avg((F.col("score") > T).cast("int")).alias("twitter_positive_pct"),
-                F.avg((F.col("score") < -T).cast("int")).alias("twitter_negative_pct"),
-                F.count("score").alias("twitter_tweet_count"), F.first("source").alias("twitter_source"))
-        current = table.read()
-        out = agg if current is None else current.join(F.broadcast(days), "date", "left_anti") \
-            .unionByName(agg.select(*current.columns))
-        if not news and current is not None and rows.limit(1).count() > 0:
-            source = rows.select("source").first()[0]
-            out = out.where(F.col("twitter_source") == source)
-        table.commit(out, batch_id)
-
-    @staticmethod
-    def _sides_dirty(batch) -> bool:
-        side_tables = {"index_levels", "search_interest", "fear_greed_feed", "news_responses",
-                       "post_archive", "social_posts"}
-        return bool(side_tables & set(batch))
+        """The stored panel, one row per ticker and date; None before the first batch with bars."""
+        return self.log("panel").read(BAR_KEYS)
+
+    def apply(self, batch: str, feeds: dict[str, DataFrame]) -> DataFrame | None:
+        """Take a batch of newly landed rows by feed and return the panel after it."""
+        if not self.log("panel").applied(batch):
+            features = None
+            if "price_bars" in feeds:
+                bars = merge_bars(self.log("price_bars"), feeds["price_bars"], batch)
+                features = refresh_features(self.log("features"), bars, feeds["price_bars"].select("ticker"), batch)
+            for name in SERIES:
+                if name in feeds:
+                    self.log(name).append(batch, lambda rows=feeds[name]: rows)
+            if "news_responses" in feeds:
+                self._news(batch, feeds["news_responses"])
+            for source in POST_SOURCES:
+                if source in feeds:
+                    self._posts(batch, source, feeds[source])
+            sides = self.log("sides")
+            days = sides.append(batch, lambda: changed_rows(self._sides(), sides.read(["date"])))
+            self._rebuilt(batch, features, days)
+        return self.panel()
+
+    def _news(self, batch: str, responses: DataFrame) -> None:
+        """Keep the score and day of each article whose latest fetch is in this batch, and aggregate the days concerned."""
+        articles = self.log("articles")
+        earlier = [name for name in articles.batches() if name != batch]
+        before = articles.changes(*earlier) if earlier else None
+
+        def newer() -> DataFrame:
+            items = news_items(responses).where("published_at IS NOT NULL AND article_id IS NOT NULL")
+            fresh = newest_rows(items.select(
+                *ARTICLE_KEYS, "published_at", "title", "description", "fetched_at", "response_id", (-F.col("pos")).alias("order")),
+                ARTICLE_KEYS, ["fetched_at", "response_id", "order"])
+            if before is not None:
+                latest = F.max(F.struct("fetched_at", "response_id", "order")).alias("held")
+                fresh = fresh.join(before.groupBy(*ARTICLE_KEYS).agg(latest), ARTICLE_KEYS, "left").where(
+                    F.col("held").isNull() | (F.struct("fetched_at", "response_id", "order") > F.col("held"))).drop("held")
+            text = F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("description", F.lit("")))
+            return score_texts(fresh.withColumns({"text": text, "date": utc_day(F.col("published_at"))}), "text", self.lexicon).select(
+                *ARTICLE_KEYS, "date", "score", "fetched_at", "response_id", "order")
+
+        added = articles.append(batch, newer)
+        days = added.select("date")
+        if before is not None:  # A corrected article may have left its former day.
+            days = days.union(before.join(added.select(*ARTICLE_KEYS), ARTICLE_KEYS, "left_semi").select("date"))
+        self._aggregated("news_days", batch, days, lambda: articles.read(ARTICLE_KEYS), lambda rows: news_daily_unfilled(rows, self.start, self.end),
+                         "polygon_article_count")
+
+    def _posts(self, batch: str, source: str, rows: DataFrame) -> None:
+        """Score the posts that are new to a source, and aggregate their days."""
+        posts = self.log(f"posts/{source}")
+
+        def unseen() -> DataFrame:
+            found = resolve_posts(source, rows, self.start, self.end)
+            seen = posts.changes()
+            return score_posts(found if seen is None else found.join(seen.select("post_id"), "post_id", "left_anti"), self.lexicon).select(
+                "post_id", "date", "score")
+        added = posts.append(batch, unseen)
+        self._aggregated(f"post_days/{source}", batch, added.select("date"), posts.changes, social_daily_unfilled, "n_posts")
+
+    def _aggregated(self, name: str, batch: str, days: DataFrame, rows, aggregate, count: str) -> None:
+        """Aggregate the given days (at most the calendar's) again; a day without rows is kept with a count of 0."""
+        def again() -> DataFrame:
+            touched = days.where(in_window(F.col("date"), self.start, self.end, end_inclusive=True)).distinct()
+            found = aggregate(rows().join(F.broadcast(touched), "date", "left_semi"))
+            return touched.join(found, "date", "left").withColumn(count, F.coalesce(count, F.lit(0)).cast("long"))
+        self.log(name).append(batch, again)
 
     def _sides(self) -> DataFrame:
-        spark = self.spark
-        cal = calendar(spark, self.start, self.end)
-        parts = []
-        levels = self.received("index_levels")
-        parts.append(macro_daily(levels, self.start, self.end) if levels is not None else None)
-        search = self.received("search_interest")
-        parts.append(covid_trend_daily(spark, search, self.start, self.end) if search is not None else None)
-        mood = self.received("fear_greed_feed")
-        parts.append(fear_greed_daily(mood, self.start, self.end) if mood is not None else None)
-        post_days = self.store["post_days"].read()
-        if post_days is None:
-            social = cal.select("date", *[F.lit(None).cast("double").alias(c) for c in SOCIAL_COLUMNS[1:5]],
-                                F.lit(None).cast("bigint").alias("twitter_tweet_count"),
-                                F.lit("none").alias("twitter_source"))
-        else:
-            source = post_days.select("twitter_source").limit(1).collect()
-            dense = densify_daily(cal, post_days.drop("twitter_source"), SOCIAL_COLUMNS[1:5], ["twitter_tweet_count"])
-            social = dense.withColumn("twitter_source", F.lit(source[0][0] if source else "none")) \
-                .select(*SOCIAL_COLUMNS)
-        parts.append(social)
-        news_days = self.store["news_days"].read()
-        if news_days is None:
-            news = cal.select("date", *[F.lit(None).cast("double").alias(c) for c in NEWS_COLS],
-                              F.lit(0).cast("bigint").alias("polygon_article_count"))
-        else:
-            news = densify_daily(cal, news_days, NEWS_COLS, ["polygon_article_count"])
-        parts.append(news)
-        defaults = {0: "date date, vix double, treasury_yield double", 1: "date date, covid_trend double",
-                    2: "date date, fear_greed_value int, fear_greed_label string, fear_greed_numeric double"}
-        sides = cal
-        for i, side in enumerate(parts):
-            if side is None:
-                side = spark.createDataFrame([], defaults[i])
-            sides = sides.join(F.broadcast(side), "date", "left")
-        return sides
-
-    @staticmethod
-    def _changed_days(panel: DataFrame | None, sides: DataFrame) -> DataFrame | None:
-        """Days whose side values differ from those the stored panel holds (right after any stop)."""
-        if panel is None:
-            return None
-        cols = [c for c in sides.columns]
-        held = panel.select(*cols).distinct()
-        return sides.join(held.select("date"), "date", "left_semi").exceptAll(held).select("date").distinct()
-
-    def _panel(self, tickers: DataFrame | None, days: DataFrame | None, sides: DataFrame,
-               batch_id: str) -> DataFrame:
-        table = self.store["panel"]
-        current = table.read()
-        features = self.store["features"].read()
-        if features is None:
-            return current
-        if current is None or table.applied(batch_id):
-            if current is None:
-                return table.commit(assemble_panel(features, sides), batch_id)
-            return current
-        keys = None
-        if tickers is not None:
-            keys = features.join(F.broadcast(tickers), "ticker", "left_semi").select("ticker", "date")
-        if days is not None:
-            by_day = features.join(F.broadcast(days), "date", "left_semi").select("ticker", "date")
-            keys = by_day if keys is None else keys.unionByName(by_day)
-        if keys is None:
-            table._mark(batch_id)
-            return current
-        keys = keys.distinct()
-        rebuilt = assemble_panel(features.join(keys, ["ticker", "date"], "left_semi"), sides)
-        kept = current.join(keys, ["ticker", "date"], "left_anti")
-        return table.commit(kept.unionByName(rebuilt.select(*current.columns)), batch_id)
+        """All date-keyed side series, one row per calendar day, from the feeds and daily aggregates kept so far."""
+        spark, days = self.spark, calendar(self.spark, self.start, self.end)
+        build = {"index_levels": lambda rows: macro_daily(rows, self.start, self.end),
+                 "search_interest": lambda rows: covid_trend_daily(spark, rows, self.start, self.end),
+                 "fear_greed_feed": lambda rows: fear_greed_daily(rows, self.start, self.end)}
+        sides = days
+        for name, schema in SERIES.items():
+            rows = self.log(name).changes()
+            sides = sides.join(F.broadcast(spark.createDataFrame([], schema) if rows is None else build[name](rows.drop(SEQUENCE))), "date", "left")
+        return sides.join(F.broadcast(self._social(days)), "date", "left").join(F.broadcast(self._tone(days)), "date", "left")
+
+    def _social(self, days: DataFrame) -> DataFrame:
+        """Daily measures of the first source with enough posts."""
+        for source in POST_SOURCES:
+            daily = self.log(f"post_days/{source}").read(["date"])
+            if daily is not None and (daily.agg(F.sum("n_posts")).first()[0] or 0) >= MIN_POSTS:
+                named = daily.select("date", *[F.col(old).alias(new) for old, new in zip(
+                    ("mean_score", "std_score", "positive_pct", "negative_pct", "n_posts"), SOCIAL_COLUMNS[1:6])])
+                return densify_daily(days, named, SOCIAL_COLUMNS[1:5], SOCIAL_COLUMNS[5:6]).withColumn("twitter_source", F.lit(source))
+        return days.select("date", *[F.lit(None).cast("double").alias(c) for c in SOCIAL_COLUMNS[1:5]],
+                           F.lit(None).cast("bigint").alias("twitter_tweet_count"), F.lit("none").alias("twitter_source"))
+
+    def _tone(self, days: DataFrame) -> DataFrame:
+        daily = self.log("news_days").read(["date"])
+        if daily is None:
+            daily = self.spark.createDataFrame([], ", ".join(["date date", *(f"{c} double" for c in NEWS_MEASURES), "polygon_article_count bigint"]))
+        return densify_daily(days, daily, NEWS_MEASURES, ["polygon_article_count"])
+
+    def _rebuilt(self, batch: str, features: DataFrame | None, days: DataFrame) -> None:
+        """Add the panel rows with changed features or on changed days."""
+        stored = self.log("features").read(BAR_KEYS)
+        if stored is None:
+            return
+        on_days = stored.join(F.broadcast(days.select("date")), "date", "left_semi")
+        rows = on_days if features is None else on_days.unionByName(
+            features.join(F.broadcast(days.select("date")), "date", "left_anti").select(*on_days.columns))
+        self.log("panel").append(batch, lambda: assemble_panel(rows, self.log("sides").read(["date"])))
+
+
+def panel_summary(panel: DataFrame) -> DataFrame:
+    """One row per ticker: its panel rows, last day and the mean of each source's main measure."""
+    measures = ["close", "volatility_21d", "parkinson_vol", "vix", "treasury_yield", "covid_trend", "fear_greed_value",
+                "twitter_sentiment_mean", "polygon_sentiment_mean"]
+    return panel.groupBy("ticker").agg(F.count("*").alias("n_rows"), F.max("date").alias("last_date"),
+                                       *[F.avg(m).alias(f"mean_{m}") for m in measures])

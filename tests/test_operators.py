@@ -44,7 +44,7 @@ def test_exact_quantiles_match_numpy(spark, parts):
 def test_prefix_sums_are_strictly_before(spark):
     rows = [(i % 2, float(i), 1) for i in range(500)]
     df = spark.createDataFrame(rows, "g int, v double, c int").repartition(5)
-    got = prefix_sums(df, ["g"], "v", ["c"], n_buckets=8).collect()
+    got = prefix_sums(df, ["g"], "v", ["c"]).collect()
     for r in got:
         assert r.c_before == sum(1 for g, v, _ in rows if g == r.g and v < r.v)
 

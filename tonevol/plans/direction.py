@@ -88,7 +88,7 @@ def _fingerprint(train: DataFrame) -> str:
     return hashlib.sha1(key.encode()).hexdigest()[:16]
 
 
-ROWS_PER_TRAIN_PARTITION = 250_000
+ROWS_PER_TRAIN_PARTITION = 25_000
 
 
 def direction_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, PipelineModel]:
@@ -120,7 +120,7 @@ def fitted_models(features: DataFrame) -> tuple[PipelineModel, PipelineModel]:
     if missing:
         n_rows = train.count()
         parts = max(1, math.ceil(n_rows / ROWS_PER_TRAIN_PARTITION))
-        rows = train.repartition(parts, "ticker", "date").persist()
+        rows = train.repartition(parts, "ticker", "date").sortWithinPartitions("ticker", "date").persist()
         errors: list[BaseException] = []
 
         def fit(name: str) -> None:

@@ -230,6 +230,12 @@ def source_coverage(panel: DataFrame, social: DataFrame, news: DataFrame,
         "column_name", "coverage_pct", "total_records", "days_covered", "records_per_day")
 
 
+def show_build(panel: DataFrame, sides: DataFrame) -> None:
+    """Print the first benchmark rows with a volatility and each source's coverage, as a check by eye after a build."""
+    preview_rows(panel).show(truncate=False)
+    source_coverage(panel, sides, sides).show(truncate=False)
+
+
 def panel_overview(panel: DataFrame, clean: DataFrame, benchmark: str = config.BENCHMARK) -> DataFrame:
     """Shape, period and tickers of the panel, and counts of the clean panel.
 
@@ -262,7 +268,8 @@ def run_panel_build(spark: SparkSession, data_dir: str, out_dir: str, fmt: str =
     panel = materialize(build_panel(spark, tables))
     path = write_panel(panel, out_dir, fmt)
     write_quality_report(spark, panel, out_dir)
-    return spark.read.parquet(path) if fmt == "parquet" else panel
+    show_build(panel, daily_sides(spark, tables))
+    return read_panel(spark, path, fmt)
 
 
 def panel_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ def run_build(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str
            "news_quarantine": _write(sentiment.news_quarantine_job(spark, data_dir), out_dir, "news_quarantine"),
            "fear_greed_quarantine": _write(fear_greed_quarantine_job(spark, data_dir), out_dir,
                                            "fear_greed_quarantine")}
+    panel.show_build(built, panel.daily_sides_of(spark, data_dir))
     return out
 
 

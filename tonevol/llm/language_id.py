@@ -42,7 +42,9 @@ def text_features(texts: pa.Array) -> np.ndarray:
     rows = len(starts) - 1
     grams = low[:-2] * np.uint32(0x9E3779B1) + low[1:-1] * np.uint32(0x85EBCA77) + low[2:] * np.uint32(0xC2B2AE3D)
     grams = (grams ^ (grams >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-    cells = (grams >> np.uint32(20)).astype(np.int64) + np.repeat(np.arange(rows), np.diff(starts))[: len(grams)] * FEATURES
+    owners = np.repeat(np.arange(rows), np.diff(starts))
+    whole = owners[:-2] == owners[2:]  # No trigram crosses the end of a text.
+    cells = (grams >> np.uint32(20)).astype(np.int64)[whole] + owners[:-2][whole] * FEATURES
     counts = np.log1p(np.bincount(cells, minlength=rows * FEATURES)[: rows * FEATURES].reshape(rows, FEATURES))
     return (counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 

@@ -3,12 +3,13 @@
 A page's blocks are either furniture by their markup (menus, adverts, forms, comments),
 part of an article, or open. The word streams of a host's pages are joined, and their
 suffixes sorted by the first ``RUN`` words: equal neighbours from distinct pages are text
-that repeats across the site. Blocks covered by such runs are dropped. For an article's
-block, more pages must hold them, so its words are kept even if a few other pages quote
-them. Articles that would lose nearly all words are copies of each other, and stay.
+that repeats across the site. Blocks covered by such runs are dropped. An article's block
+goes only if most pages hold it, as a notice on the whole site; passages that some articles
+share are theirs. Articles that would lose nearly all words are copies of each other, and stay.
 
-A host with many pages is dealt out in groups of about ``GROUP`` pages. The pages that
-hold a run are then counted over the whole host, and each group gets its repeated runs.
+A host with many pages is dealt out in groups of about ``GROUP`` pages. What most pages of the
+host hold, most pages of a group do, too. Runs outside articles may be rare, so the pages that
+hold them are counted over the whole host, and each group gets its repeated runs.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from tonevol.session import materialize
 GROUP = 300
 RUN = 8
 PAGES = 3
-#: Pages that must hold a run before it counts against an article's block; on a small host, half of its pages do.
-ARTICLE_PAGES = 10
+#: Share of a host's pages that must hold a run before it counts against an article's block.
+SITE_WIDE = 0.5
 COVERED = 0.8
 
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
@@ -46,20 +47,30 @@ MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|breadcrumbs?|sidebar|footer|header|cookies?|"
     r"notices?|consent|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|disqus)(?:$|[\s_-])", re.I)
 
-OPEN, ARTICLE = 0, 1
+#: What also names the layout around an article, as in "layout sidebar-right".
+LAYOUT = re.compile(r"sidebar|nav\w*|menu|header|footer|banner", re.I)
+#: Elements whose start ends an open paragraph.
+ENDS_PARAGRAPH = set("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
+                     "main menu nav ol p pre section table ul".split())
+
+#: VEILED is an article inside an element that is only named like furniture.
+OPEN, ARTICLE, VEILED = 0, 1, 2
 
 
 def page_blocks(page: str) -> tuple[list[str], list[int]]:
-    """The blocks of a page that aren't furniture, in order, and whether each is part of an article."""
+    """The blocks of a page that aren't furniture, in order, and whether each is part of an article.
+
+    An article inside an element that is only named like a part of the layout counts if the page has no other.
+    """
     blocks, roles, parts, stack = [], [], [], []
-    hidden = inside = 0
+    hidden = firm = inside = veiled = False
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
             blocks.append(text)
-            roles.append(ARTICLE if inside else OPEN)
+            roles.append(VEILED if veiled else ARTICLE if inside else OPEN)
 
     at = 0
     while at < len(page):
@@ -94,20 +105,29 @@ def page_blocks(page: str) -> tuple[list[str], list[int]]:
         elif closing:
             if any(entry[0] == name for entry in reversed(stack)):
                 while True:
-                    last, was_hidden, was_main = stack.pop()
-                    hidden, inside = hidden - was_hidden, inside - was_main
+                    last, (hidden, firm, inside, veiled) = stack.pop()
                     if last == name:
                         break
         elif name not in VOID and not (tag[3].endswith("/") and name == "svg"):
+            if name in ENDS_PARAGRAPH and stack and stack[-1][0] == "p":
+                _, (hidden, firm, inside, veiled) = stack.pop()
             named = " ".join(filter(None, (x for found in NAMES.findall(tag[3]) for x in found)))
             is_hidden = name in FURNITURE or bool(named and name not in MAIN and name not in ("html", "body") and MARKS.search(named))
             if name in INLINE and not is_hidden or name == "p" and not is_hidden:
                 continue
             if is_hidden:
                 close()
-            stack.append((name, is_hidden, name in MAIN))
-            hidden, inside = hidden + is_hidden, inside + (name in MAIN)
+            stack.append((name, (hidden, firm, inside, veiled)))
+            if name in MAIN and hidden and not firm:
+                hidden, veiled = False, True
+            elif is_hidden:
+                hidden, firm = True, firm or name in FURNITURE or bool(MARKS.search(LAYOUT.sub("", named)))
+            inside = inside or name in MAIN
     close()
+    if VEILED in roles:
+        seen = ARTICLE in roles
+        kept = [(text, min(role, ARTICLE)) for text, role in zip(blocks, roles) if not (seen and role == VEILED)]
+        blocks, roles = [text for text, _ in kept], [role for _, role in kept]
     return blocks, roles
 
 
@@ -170,10 +190,12 @@ def _page_words(blocks: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _site_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many pages of a batch hold each run of words, by site and cell."""
+    """How many pages of a batch hold each run of words that starts outside articles, by site and cell."""
     for batch in slices(batches):
-        words, _, pages = _page_words(batch["blocks"].to_pylist())
-        starts = np.flatnonzero(pages[: max(len(words) - RUN + 1, 0)] == pages[RUN - 1:])
+        words, firsts, pages = _page_words(batch["blocks"].to_pylist())
+        is_open = np.repeat(batch["roles"].flatten().to_numpy() == OPEN, np.diff(firsts))
+        whole = max(len(words) - RUN + 1, 0)
+        starts = np.flatnonzero((pages[:whole] == pages[RUN - 1:]) & is_open[:whole])
         page, sites, cells = pages[starts], batch["site"].to_numpy(), batch["cell"].to_numpy()
         runs = run_keys(words, starts, sites[page])
         order = np.lexsort((page, cells[page], runs))
@@ -198,13 +220,12 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks, roles, site = part["blocks"].to_pylist(), part["roles"].to_pylist(), part["site"][0].as_py()
             words, firsts, pages = _page_words(blocks)
             starts, number, first, held = page_runs(words, pages)
-            needed = min(ARTICLE_PAGES, max(PAGES, -(-len(blocks) // 2)))
+            wide = held[number] >= max(PAGES, SITE_WIDE * len(blocks))
             if site is not None:
-                needed = ARTICLE_PAGES
                 at = pc.index_in(pa.array(run_keys(words, first, site)), shared["run"].combine_chunks())
-                held = pc.fill_null(shared["pages"].combine_chunks().take(at), 1).to_numpy(zero_copy_only=False)
+                held = np.maximum(held, pc.fill_null(shared["pages"].combine_chunks().take(at), 1).to_numpy(zero_copy_only=False))
             is_article = np.array([kind == ARTICLE for kinds in roles for kind in kinds], dtype=bool)
-            drop = np.where(is_article, *(covered_shares(starts[held[number] >= least], firsts) >= COVERED for least in (needed, PAGES)))
+            drop = np.where(is_article, *(covered_shares(starts[often], firsts) >= COVERED for often in (wide, held[number] >= PAGES)))
             at, sizes = 0, np.diff(firsts)
             for page, kinds in zip(blocks, roles):
                 own = slice(at, at + len(page))
@@ -236,7 +257,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         rows = blocks.select("*", none.alias("run"), none.alias("pages"))
     else:
         blocks = materialize(blocks, "blocks")
-        runs = blocks.where("site IS NOT NULL").select("site", "cell", "blocks").mapInArrow(_site_runs, "run long, cell long, pages long")
+        runs = blocks.where("site IS NOT NULL").select("site", "cell", "blocks", "roles").mapInArrow(_site_runs, "run long, cell long, pages long")
         often = runs.groupBy("run").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= PAGES)
         shared = runs.select("run", "cell").join(often, "run").distinct()
         rows = blocks.unionByName(shared, allowMissingColumns=True)

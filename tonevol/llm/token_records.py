@@ -34,7 +34,7 @@ from tokenizers import Tokenizer
 
 from tonevol.llm.batches import slices
 from tonevol.llm.words import IGNORING_CASE, run_hashes, text_bytes
-from tonevol.session import checkpoint_dir
+from tonevol.session import scratch_path
 
 LENGTH = struct.Struct("<QI")
 OWNER = struct.Struct("<Bq")
@@ -243,7 +243,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token records of all ``documents`` to the shared checkpoint folder and read them back."""
-    folder = f"{checkpoint_dir(spark)}/token-records-{uuid.uuid4().hex}"
+    folder = f"{scratch_path(spark)}/token-records-{uuid.uuid4().hex}"
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_records(spark.read.parquet(f"{data_dir}/documents.parquet"), folder, tokenizer_file)
     return read_records(spark, folder)

@@ -256,8 +256,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     if groups.isEmpty():
         rows = blocks.select("*", none.alias("run"), none.alias("pages"))
     else:
-        blocks = materialize(blocks, "blocks")
-        runs = blocks.where("site IS NOT NULL").select("site", "cell", "blocks", "roles").mapInArrow(_site_runs, "run long, cell long, pages long")
+        # Large hosts are parsed twice: that takes less than to keep a copy of all pages' blocks.
+        runs = materialize(blocks.where("site IS NOT NULL").select("site", "cell", "blocks", "roles").mapInArrow(
+            _site_runs, "run long, cell long, pages long"), "runs")
         often = runs.groupBy("run").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= PAGES)
         shared = runs.select("run", "cell").join(often, "run").distinct()
         rows = blocks.unionByName(shared, allowMissingColumns=True)

@@ -94,3 +94,12 @@ def test_approximate_quartiles_are_near_exact_ranks(spark, sf):
             target = p * (e.n - 1) + 1
             ranks = [i + 1 for i, v in enumerate(vals) if v == q]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * e.n + 1
+
+
+def test_new_rows_in_a_folder_are_seen(spark, tmp_path):
+    from tonevol.session import memo
+    read = lambda: memo(spark, str(tmp_path), "rows", lambda: spark.read.parquet(f"{tmp_path}/t.parquet")).count()
+    spark.range(3).write.parquet(f"{tmp_path}/t.parquet")
+    assert read() == read() == 3
+    spark.range(4).write.mode("append").parquet(f"{tmp_path}/t.parquet")
+    assert read() == 7

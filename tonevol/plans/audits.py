@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tonevol import config
 from tonevol.functions.dates import in_window
 from tonevol.plans.panel import CALENDAR_DAYS, daily_sides_of
-from tonevol.sources.news import news_articles
+from tonevol.sources.news import article_days
 from tonevol.sources.tables import Tables
 
 
@@ -104,7 +104,7 @@ def stale_fill_audit(sides: DataFrame, calendar_days: int = CALENDAR_DAYS) -> Da
 # ---------------------------------------------------------------- jobs
 
 def article_ticker_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return article_ticker_overlap(news_articles(Tables(spark, data_dir).news_responses))
+    return article_ticker_overlap(article_days(Tables(spark, data_dir).news_responses))
 
 
 def author_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def approx_author_heavy_hitters_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_articles_per_ticker_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return articles_per_ticker_month(news_articles(Tables(spark, data_dir).news_responses))
+    return articles_per_ticker_month(article_days(Tables(spark, data_dir).news_responses))
 
 
 def stale_fill_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:

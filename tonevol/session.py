@@ -77,16 +77,26 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _state(spark: SparkSession, data_dir: str) -> str:
+    """The folder and the sizes and times of the files in its tables, which change when rows land."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    for table in files.listStatus(path) if files.exists(path) else []:
+        for file in files.listStatus(table.getPath()) if table.isDirectory() else [table]:
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return f"{os.path.abspath(data_dir)} {hash(tuple(sorted(found)))}"
+
+
 _STORE: dict[tuple[str, str, str], DataFrame] = {}
 
 
 def memo(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Build a derived table of a data folder once per session and reuse it.
+    """Build a derived table of a data folder once per session and reuse it until new data lands there.
 
-    The table is materialised (see ``materialize``). Call ``forget`` after new
-    data lands in the folder.
+    The table is materialised (see ``materialize``).
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
+    key = (spark.sparkContext.applicationId, _state(spark, data_dir), name)
     if key not in _STORE:
         _STORE[key] = materialize(build(), name)
     return _STORE[key]
@@ -96,8 +106,8 @@ _VALUES: dict[tuple[str, str, str], object] = {}
 
 
 def remember(spark: SparkSession, data_dir: str, name: str, build: Callable[[], object]):
-    """Build something other than a table (a chosen source, fitted models) once per session and data folder."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
+    """Build something other than a table (a chosen source, fitted models) once per session and state of a data folder."""
+    key = (spark.sparkContext.applicationId, _state(spark, data_dir), name)
     if key not in _VALUES:
         _VALUES[key] = build()
     return _VALUES[key]

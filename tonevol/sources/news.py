@@ -70,6 +70,14 @@ def news_articles(news_responses: DataFrame) -> DataFrame:
                  F.coalesce(F.col("a.description"), F.lit(""))).alias("text"))
 
 
+def article_days(news_responses: DataFrame) -> DataFrame:
+    """``article_id, ticker, date`` of every row of ``news_articles``, without moving any text."""
+    items = news_items(news_responses).where(
+        F.col("published_at").isNotNull() & F.col("article_id").isNotNull())
+    latest = F.max_by("published_at", F.struct("fetched_at", "response_id", (-F.col("pos")).alias("p")))
+    return items.groupBy("article_id", "ticker").agg(utc_day(latest).alias("date"))
+
+
 def feed_completeness(news_responses: DataFrame) -> DataFrame:
     """One row per requested ticker: whether all of its result pages were fetched.
 

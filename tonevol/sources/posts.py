@@ -89,15 +89,10 @@ def source_report(candidates: Sequence[tuple[str, DataFrame]], min_posts: int =
 def choose_source(candidates: Sequence[tuple[str, DataFrame]], min_posts: int = MIN_POSTS,
                   start: _dt.date = config.STUDY_START,
                   end: _dt.date = config.STUDY_END) -> tuple[str, DataFrame] | None:
-    """The first candidate with at least ``min_posts`` distinct in-window posts.
-
-    Each check stops after ``min_posts`` rows (a limit, not a full count).
-    """
-    for name, df in candidates:
-        resolved = resolve_posts(name, df, start, end)
-        if resolved is not None and resolved.limit(min_posts).count() >= min_posts:
-            return name, resolved
-    return None
+    """The first candidate with at least ``min_posts`` distinct in-window posts, which are counted without their texts."""
+    known = {name: posts for name, posts in candidates if "post_id" in posts.columns}
+    taken = source_report(list(known.items()), min_posts, start, end).where("chosen").first() if known else None
+    return (taken["source"], resolve_posts(taken["source"], known[taken["source"]], start, end)) if taken else None
 
 
 def label_score(label: F.Column) -> F.Column:

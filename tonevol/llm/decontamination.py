@@ -26,7 +26,7 @@ BLOCK_SHINGLES = 1_000_000
 class ItemSketches:
     """The sketches of a block of items, sorted by hash, and the items' whole sets."""
 
-    def __init__(self, ids: list[int], sets: list[np.ndarray], percent: int):
+    def __init__(self, ids: list[int | None], sets: list[np.ndarray], percent: int):
         self.ids, self.sets, self.percent = ids, sets, percent
         hashes, owners = [], []
         for k, values in enumerate(sets):
@@ -40,7 +40,7 @@ class ItemSketches:
         self.present = np.zeros(1 << 20, dtype=bool)
         self.present[(self.hashes & np.uint64(0xFFFFF)).astype(int)] = True
 
-    def matches(self, texts: pa.Array, size: int) -> Iterator[tuple[int, int, int, int]]:
+    def matches(self, texts: pa.Array, size: int) -> Iterator[tuple[int, int | None, int, int]]:
         """Text number, item id, shared shingles and item shingles of every contained item."""
         values, offsets = shingle_hashes(*word_hashes(texts), size)
         hits = np.flatnonzero(self.present[(values & np.uint64(0xFFFFF)).astype(int)])
@@ -72,13 +72,13 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = 80, size:
     An item is contained when the document holds at least ``percent`` of its distinct word
     shingles. An item or document of fewer words than ``size`` is one shingle, so such an
     item matches a document of the same words only. Null, empty and blank texts contain
-    nothing and are contained nowhere. Repeated rows of an item count once; other columns
-    are ignored. The items are searched in blocks of about ``BLOCK_SHINGLES`` shingles, each
+    nothing and are contained nowhere. Repeated rows of an item count once, items without an
+    item_id are items of their own, and other columns are ignored. The items are searched in blocks of about ``BLOCK_SHINGLES`` shingles, each
     sent to all tasks, so a large benchmark takes more passes and no more memory.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = (items.select(F.col("item_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL").distinct()
+    sets = (items.select(F.col("item_id").cast("long").alias("doc_id"), "text").distinct()
             .mapInArrow(lambda it: _set_rows(it, size), "doc_id long, shingles array<long>").where("size(shingles) > 0"))
     total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
     blocks = -(-total // BLOCK_SHINGLES)

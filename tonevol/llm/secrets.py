@@ -75,8 +75,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     base = F.concat(
         kept(matches(text, ASSIGN), "0:assign", lambda v: F.char_length(F.regexp_extract(v, ASSIGN, 2)) >= 6),
         kept(matches(text, ACCESS), "1:access"), kept(matches(text, HEX), "2:hex"))
-    random = kept(matches(text, CANDIDATE), "3:entropy", looks_random)
-    both = let(base, lambda b: F.struct(b.alias("base"), F.concat(b, apart_from(random, b)).alias("found")))
+    random = lambda b: kept(apart_from(matches(text, CANDIDATE), b), "3:entropy", looks_random)
+    both = let(base, lambda b: F.struct(b.alias("base"), F.concat(b, random(b)).alias("found")))
     return (docs.withColumn("spans", both).withColumn("base", F.array_sort("spans.base"))
             .withColumn("found", F.array_sort("spans.found")).drop("spans"))
 

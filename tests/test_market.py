@@ -53,3 +53,20 @@ def test_latest_fetch_wins_even_with_null_close(spark):
     got = {r.date: r for r in latest_bars(df).collect()}
     assert set(got) == {D0, D0 + dt.timedelta(days=1)}
     assert got[D0].close is None and got[D0].volume == 11
+
+
+def test_landed_bars_are_read_with_their_types(spark, tmp_path):
+    from tonevol.sources.bars import read_bars
+    with open(tmp_path / "bars.csv", "w") as f:
+        f.write("date,ticker,open,high,low,close,volume,fetched_at\n2024-01-02,AAAA,1,2,0.5,,100,2024-01-03T01:02:03Z\n2024-01-02,BBBB,1,2,0.5,1.5,7,2024-01-03T01:02:03Z\n")
+    rows = read_bars(spark, f"{tmp_path}/bars.csv", "csv", ["AAAA"])
+    assert [tuple(r)[:7] for r in rows.collect()] == [(dt.date(2024, 1, 2), "AAAA", 1.0, 2.0, 0.5, None, 100)]
+    rows.write.parquet(f"{tmp_path}/bars")
+    assert read_bars(spark, f"{tmp_path}/bars").collect() == rows.collect()
+
+
+def test_junk_in_number_columns_becomes_null(spark):
+    from tonevol.operators.fill import coerce_numeric, drop_incomplete
+    rows = coerce_numeric(spark.createDataFrame([(1, "2.5"), (2, "n/a"), (3, "NaN"), (4, None)], "k int, v string"), ["v", "absent"])
+    assert [tuple(r) for r in rows.orderBy("k").collect()] == [(1, 2.5), (2, None), (3, None), (4, None)]
+    assert [r["k"] for r in drop_incomplete(rows, ["k", "v"]).collect()] == [1]

@@ -53,5 +53,5 @@ def coerce_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows with a NULL in any of ``cols``."""
-    return df.dropna(subset=list(cols))
+    """Drop rows with a NULL in any of ``cols``; NaN is a value here."""
+    return df.where(" AND ".join(f"`{c}` IS NOT NULL" for c in cols))

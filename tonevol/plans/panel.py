@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tonevol import config
 from tonevol.functions.dates import calendar
-from tonevol.operators.fill import forward_fill
+from tonevol.operators.fill import drop_incomplete, forward_fill
 from tonevol.plans.market import market_features
 from tonevol.plans.sentiment import (lexicon_of, news_sentiment_daily, post_candidates,
                                      scored_articles, scored_articles_of, social_sentiment_daily,
@@ -85,8 +85,7 @@ def clean_panel(panel: DataFrame) -> DataFrame:
     fill and the dedupe add no shuffle.
     """
     filled = forward_fill(panel, config.CLEAN_FILL_COLUMNS, keys=["ticker"], order=["date"])
-    kept = filled.where(F.col("volatility_21d").isNotNull() & F.col("parkinson_vol").isNotNull())
-    return kept.dropDuplicates(["ticker", "date"]).select(*config.PANEL_COLUMNS)
+    return drop_incomplete(filled, ["volatility_21d", "parkinson_vol"]).dropDuplicates(["ticker", "date"]).select(*config.PANEL_COLUMNS)
 
 
 def clean_report(panel: DataFrame) -> DataFrame:

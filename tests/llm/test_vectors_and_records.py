@@ -62,3 +62,24 @@ def test_a_damaged_record_is_an_error(tmp_path):
     record = length + token_records.CHECK.pack(token_records.masked(length)) + b"\x01" * 9 + b"\0\0\0\0"
     with pytest.raises(ValueError):
         list(token_records.records_of(io.BytesIO(record), 2))
+
+
+def test_pairs_in_a_crowded_third_are_linked(spark):
+    rng = np.random.default_rng(3)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    centre = unit(rng.standard_normal(64))
+    crowd = unit(0.86 ** 0.5 * centre + 0.14 ** 0.5 * unit(rng.standard_normal((12_000, 64))))
+    aside = rng.standard_normal((400, 64))
+    aside = unit(aside - (aside * crowd[:400]).sum(axis=1, keepdims=True) * crowd[:400])
+    pairs = 0.952 * crowd[:400] + (1 - 0.952 ** 2) ** 0.5 * aside
+    even = unit(rng.standard_normal((24_000, 64)))
+    rows = np.concatenate([crowd, pairs, even])
+    frame = lambda v: spark.createDataFrame(pa.table({"vec_id": np.arange(len(v)), "embedding": pa.array(list(v))}))
+    found = vector_dedup.near_duplicate_vectors(frame(rows)).toArrow().sort_by("vec_id")
+    component = found["component_id"].to_numpy()
+    assert (component[:400] == component[12_000:12_400]).all()
+    near = np.concatenate([(rows[at: at + 2000] @ rows.T >= 0.95).sum(axis=1) - 1 for at in range(0, len(rows), 2000)])
+    assert (found["n_links"].to_numpy() == near).all()
+    packed = lambda v: spark.createDataFrame(pa.table({
+        "vec_id": np.arange(len(v)), "width": np.full(len(v), 512), "vector": pa.array([x.tobytes() for x in v], pa.binary())}))
+    assert vector_dedup.pass_count(packed(crowd), "<f8", 0.95) > vector_dedup.pass_count(packed(even[:12_000]), "<f8", 0.95)

@@ -6,14 +6,15 @@ sorts all vectors by the joined bits and compares every vector with those up to
 Inside each group all pairs are then counted, in tiles, so the link counts don't
 depend on the windows.
 
-Two vectors at the threshold agree in a bit with probability 1 - angle / pi, so the
-number of passes follows from the table's size: a pair that is linked to nothing else
-is missed with a probability of about ``MISSED``.
+How often two vectors at the threshold meet in a window depends on how crowded their
+surroundings are. So it is measured first: a bounded sample of ``PROBES`` vectors each gets a
+made-up partner at the threshold, and all vectors that sort between the two are counted, in
+``TRIALS`` passes. The number of passes then follows: a pair that is linked to nothing else is
+missed with a probability of about ``MISSED``, in even and in crowded tables.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,13 +30,8 @@ WINDOW = 512
 TILE = 1024
 BITS = 32
 MISSED = 1e-6
-
-
-def pass_count(rows: int, cosine: float) -> int:
-    """Passes after which a pair at the threshold has met in a window, but for ``MISSED``."""
-    agree = 1 - math.acos(min(1.0, max(-1.0, cosine))) / math.pi
-    met = agree ** max(1.0, math.log2(max(rows, 1) / WINDOW) + 1)
-    return max(4, math.ceil(math.log(MISSED) / math.log1p(-min(met, 0.99))))
+PROBES = 256
+TRIALS = 64
 
 
 def _matrix(column: pa.Array, kind: str) -> np.ndarray:
@@ -54,6 +50,55 @@ def _packed(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordB
                                pa.array(vectors, pa.binary())], ["vec_id", "width", "vector"])
 
 
+def _sort_keys(rows: np.ndarray, number: int) -> np.ndarray:
+    """The joined signs of a pass's random projections."""
+    planes = np.random.default_rng([number, rows.shape[1]]).standard_normal((rows.shape[1], BITS))
+    return (rows @ planes > 0) @ (np.int64(1) << np.arange(BITS)[::-1].astype(np.int64))
+
+
+def _partners(rows: np.ndarray, cosine: float) -> np.ndarray:
+    """A random unit vector at the given cosine for each unit row."""
+    aside = np.random.default_rng(7).standard_normal(rows.shape)
+    aside -= (aside * rows).sum(axis=1, keepdims=True) * rows
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    return cosine * rows + np.sqrt(max(0.0, 1 - cosine ** 2)) * aside
+
+
+def _between(batches: Iterator[pa.RecordBatch], kind: str, ranges: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """How many vectors sort from the lower to the higher of each probe and its partner, by width and trial."""
+    counts = {width: np.zeros(r.shape[1:], dtype=np.int64) for width, r in ranges.items()}
+    for batch in batches:
+        widths = batch["width"].to_numpy()
+        for width in set(widths.tolist()) & set(ranges):
+            rows = _matrix(batch["vector"].filter(pa.array(widths == width)), kind)
+            for trial, (low, high) in enumerate(ranges[width].transpose(1, 0, 2)):
+                keys = np.sort(_sort_keys(rows, trial))
+                counts[width][trial] += np.searchsorted(keys, high, "right") - np.searchsorted(keys, low)
+    for width, found in counts.items():
+        trial, probe = np.indices(found.shape).reshape(2, -1)
+        yield pa.record_batch([pa.array(np.full(found.size, width)), pa.array(trial), pa.array(probe), pa.array(found.ravel())],
+                              ["width", "trial", "probe", "n"])
+
+
+def pass_count(vectors: DataFrame, kind: str, cosine: float) -> int:
+    """Passes after which a pair at the threshold has met in a window, but for ``MISSED``, measured on ``vectors``."""
+    probes = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PROBES).select("width", "vector").toArrow()
+    ranges = {}
+    for width in set(probes["width"].to_pylist()):
+        rows = _matrix(probes["vector"].filter(pa.array(probes["width"].to_numpy() == width)), kind)
+        partners = _partners(rows, cosine)
+        ends = np.array([[_sort_keys(rows, k), _sort_keys(partners, k)] for k in range(TRIALS)])
+        ranges[width] = np.stack([ends.min(axis=1), ends.max(axis=1)])
+    met = (vectors.mapInArrow(lambda it: _between(it, kind, ranges), "width long, trial long, probe long, n long")
+           .groupBy("width", "trial", "probe").agg(F.sum("n").alias("n"))
+           .groupBy("width", "probe").agg(F.count_if(F.col("n") < WINDOW).alias("met")).toArrow()["met"].to_numpy())
+    missed = 1 - (met + 1) / (TRIALS + 2)
+    passes = 4
+    while len(missed) and (missed ** passes).mean() > MISSED:
+        passes += 1
+    return passes
+
+
 def _projected(batches: Iterator[pa.RecordBatch], kind: str, passes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         widths = batch["width"].to_numpy()
@@ -61,8 +106,7 @@ def _projected(batches: Iterator[pa.RecordBatch], kind: str, passes: int) -> Ite
             part = batch.filter(pa.array(widths == width))
             rows = _matrix(part["vector"], kind)
             for k in range(passes):
-                planes = np.random.default_rng([k, int(width)]).standard_normal((rows.shape[1], BITS))
-                keys = (rows @ planes > 0) @ (np.int64(1) << np.arange(BITS)[::-1].astype(np.int64))
+                keys = _sort_keys(rows, k)
                 run = np.full(len(rows), int(width) * 10_000 + k, dtype=np.int64)
                 yield pa.record_batch([pa.array(run), pa.array(keys), part["vec_id"], part["vector"]],
                                       ["run", "sort_key", "vec_id", "vector"])
@@ -143,7 +187,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFram
     firsts = packed.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     firsts = materialize(firsts.select(F.col("first_id").alias("vec_id"), "copies", F.length("vector").alias("width"),
                                        "vector"), "vectors")
-    passes = pass_count(firsts.count(), cosine)
+    passes = pass_count(firsts, kind, cosine)
     order = ["run", "sort_key", "vec_id"]
     links = (firsts.mapInArrow(lambda it: _projected(it, kind, passes), "run long, sort_key long, vec_id long, vector binary")
              .repartitionByRange(*order).sortWithinPartitions(*order)

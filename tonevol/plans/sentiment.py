@@ -25,8 +25,15 @@ def lexicon_of(tables: Tables) -> Lexicon:
 
 
 def scored_articles(tables: Tables, lexicon: Lexicon | None = None) -> DataFrame:
-    """Article rows (one per article and ticker) with the lexicon score of their text."""
-    return score_texts(news_articles(tables.news_responses), "text", lexicon or lexicon_of(tables))
+    """Article rows (one per article and ticker) with the lexicon score of their text.
+
+    Listings of an article that agree in all but the ticker are scored once.
+    """
+    articles = news_articles(tables.news_responses)
+    shared = [c for c in articles.columns if c != "ticker"]
+    once = articles.groupBy(*shared).agg(F.collect_list("ticker").alias("tickers"))
+    scored = score_texts(once, "text", lexicon or lexicon_of(tables)).withColumn("ticker", F.explode("tickers"))
+    return scored.select(*articles.columns, "score")
 
 
 def scored_articles_of(spark: SparkSession, data_dir: str) -> DataFrame:

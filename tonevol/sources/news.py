@@ -55,10 +55,11 @@ def news_articles(news_responses: DataFrame) -> DataFrame:
     Retried pages and repeat listings under one ticker collapse to one row
     (the listing of the latest fetch); an article listed under several
     tickers keeps one row per ticker. text = title + ' ' + description with
-    NULLs as empty. No date window and no page cap.
+    NULLs as empty. No date window and no page cap. All rows of an article share
+    a partition, so grouping them by article moves no text again.
     """
     items = news_items(news_responses).where(
-        F.col("published_at").isNotNull() & F.col("article_id").isNotNull())
+        F.col("published_at").isNotNull() & F.col("article_id").isNotNull()).repartition("article_id")
     pick = F.max_by(F.struct("published_at", "title", "description"),
                     F.struct("fetched_at", "response_id", (-F.col("pos")).alias("p")))
     one = items.groupBy("article_id", "ticker").agg(pick.alias("a"))

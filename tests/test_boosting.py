@@ -41,3 +41,21 @@ def test_one_tree_splits_at_the_best_place_and_holds_mean_labels(spark):
     rows = spark.createDataFrame([(float(i), int(i >= 12)) for i in range(16)], "x double, y int")
     model = fit_boosted_trees(rows, "y", ["x"], 1, 1, 0.1)
     assert 11 <= model.thresholds[0][0] < 12 and model.leaves == [[-1.0, 1.0]]
+
+
+def test_a_table_that_fits_in_one_task_is_fitted_in_one_pass(spark):
+    rows = _rows(spark)
+    spark.sparkContext.setJobGroup("small-fit", "fit of a small table")
+    model = fit_boosted_trees(rows, "y", ["a", "b"], 20, 3, 0.3)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("small-fit")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(model.leaves) == 20 and 0 < len(jobs) < 10
+
+
+def test_the_same_trees_come_from_one_task_and_from_several(spark, monkeypatch):
+    rows, how = _rows(spark), ("y", ["a", "b", "noise"], 3, 3, 0.3)
+    whole = fit_boosted_trees(rows, *how)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 1000)
+    spread = fit_boosted_trees(rows, *how)
+    assert whole.split_features == spread.split_features and whole.thresholds == spread.thresholds
+    assert np.allclose(whole.leaves, spread.leaves, atol=1e-4)

@@ -132,3 +132,11 @@ def test_a_large_lexicon_scores(spark):
     words = spark.range(25_000).selectExpr("concat('w', id) AS token", "2.0D AS valence", "'word' AS kind")
     texts = spark.createDataFrame([("w24999 it is",), ("w25000 it is",)], "t string")
     assert [r["score"] for r in score_texts(texts, "t", Lexicon.from_table(words)).collect()] == [0.4588, 0.0]
+
+
+def test_a_text_goes_to_python_once_and_white_space_is_unicode(spark):
+    # Made-up texts; a unit separator joins words, a no-break space and a next-line character part them.
+    texts = spark.createDataFrame([("x\u00a0good",), ("x\u0085good",), ("x\x1fgood",), ("\u00abgood\u00bb",)], "t string")
+    scored = score_texts(texts, "t", LEX)
+    assert [r["score"] for r in scored.collect()] == [0.4588, 0.4588, 0.0, 0.4588]
+    assert scored._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1

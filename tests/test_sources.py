@@ -2,9 +2,10 @@ import datetime as dt
 import json
 
 
+from tonevol.functions.sentiment import Lexicon
 from tonevol.sources.index_feeds import covid_trend_daily, fear_greed_daily, fear_greed_quarantine, macro_daily
 from tonevol.sources.news import news_articles, news_item_quarantine, news_page_quarantine
-from tonevol.sources.posts import choose_source, resolve_posts
+from tonevol.sources.posts import choose_source, post_scores, resolve_posts, score_posts
 
 T0 = dt.datetime(2024, 1, 5, 8, 0)
 
@@ -98,6 +99,19 @@ def test_first_usable_post_source(spark):
     assert resolve_posts("archive", archive).count() == 0
 
 
+def test_post_scores_equal_those_of_whole_posts_and_move_no_text(spark):
+    # Made-up posts: labelled, unlabelled, repeated, outside the window and undated.
+    rows = [(1, "2021-03-04", "good", "negative"), (2, "Thu Mar 04 13:22:05 +0000 2021", "GOOD day", None), (3, "2021-03-05", None, "?"),
+            (2, "Thu Mar 04 13:22:05 +0000 2021", "GOOD day", None), (4, "2015-01-01", "good", None), (5, "soon", "good", None)]
+    posts = spark.createDataFrame(rows, "post_id bigint, created_at string, tweet string, sentiment string")
+    lexicon = Lexicon({"good": ("word", 2.0)})
+    found = post_scores("posts", posts, lexicon)
+    whole = score_posts(resolve_posts("posts", posts), lexicon).select("post_id", "date", "score")
+    assert sorted(found.collect()) == sorted(whole.collect()) and found.count() == 3
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "SortAggregate" not in plan and "first(text" not in plan
+
+
 def test_mood_stamps_in_other_units_are_quarantined(spark):
     import json
     from tonevol.sources.index_feeds import fear_greed_entries

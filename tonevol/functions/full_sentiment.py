@@ -1,6 +1,6 @@
 """The complete rule-based tone analyser: words, modifiers, emoji, idioms and set phrases.
 
-``functions/sentiment.py`` scores with a reduced set of rules in one JVM projection. This
+``functions/sentiment.py`` scores with a reduced set of rules. This
 module adds the rules that look at several words at once (after Hutto and Gilbert, 2014):
 
 * An emoji stands for its wording, whose words are read in its place.

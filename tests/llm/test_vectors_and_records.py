@@ -29,6 +29,23 @@ def test_vector_groups_equal_all_pairs_compared(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(401, 406))
 
 
+def test_chunks_are_learned_in_parts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = token_records.ChunkEncoder(file.read())
+    whole, sizes = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, chunks, **options):
+            sizes.append(len(chunks))
+            return whole.encode_batch_fast(chunks, **options)
+
+    encoder.tokenizer = Counting()
+    text = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(5000))
+    assert encoder.encode(pa.array([text]))[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) == 5000 and max(sizes) <= 1000
+
+
 def test_records_round_trip(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["Plain text, isn't it?", None, "", "é“x”. 123abc <|endoftext|>!", "***'s 日本 語", "word " * 5000]

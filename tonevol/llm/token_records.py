@@ -50,7 +50,7 @@ def masked(data: bytes) -> int:
 
 def _classes() -> np.ndarray:
     """0: white space, 1: ASCII letters, 2: ASCII digits and marks, 3: what may belong to either side."""
-    kinds = np.full(256, 3)
+    kinds = np.full(256, 3, dtype=np.uint8)
     kinds[33:128] = 2
     kinds[65:91] = kinds[97:123] = 1
     kinds[[9, 10, 11, 12, 13, 32]] = 0
@@ -67,7 +67,9 @@ class ChunkEncoder:
     """
 
     SLOTS = 1 << 21
-    KEPT_IDS = 1 << 24
+    KEPT_IDS = 1 << 22
+    #: An encoding takes about a kilobyte until its ids are taken from it.
+    LEARNED_AT_ONCE = 1000
     CLASSES = _classes()
     BYTES = IGNORING_CASE
     DROPPED = " \t\n\v\f\r"
@@ -92,13 +94,16 @@ class ChunkEncoder:
         self.ids = np.zeros(0, self.kind)
 
     def _learn(self, hashes: np.ndarray, chunks: list[str]) -> np.ndarray:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        found = []
+        for at in range(0, len(chunks), self.LEARNED_AT_ONCE):
+            part = self.tokenizer.encode_batch_fast(chunks[at: at + self.LEARNED_AT_ONCE], add_special_tokens=False)
+            found += [np.array(x.ids, dtype=self.kind) for x in part]
         sizes = np.array([len(x) for x in found], dtype=np.int64)
         places = len(self.by_place) + np.arange(len(found))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.by_place = np.concatenate([self.by_place, hashes])
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], dtype=self.kind)])
+        self.ids = np.concatenate([self.ids, *found])
         at = np.searchsorted(self.keys, hashes)
         self.keys, self.places = np.insert(self.keys, at, hashes), np.insert(self.places, at, places)
         return places

@@ -1,4 +1,4 @@
-"""Language-model scores of texts by online logistic context mixing.
+"""Language-model scores of texts by logistic context mixing.
 
 A text is its words in small letters, each closed by a space, and then its end. The model
 gives every token a probability in two steps:
@@ -10,10 +10,10 @@ gives every token a probability in two steps:
   is learned for each beginning from its words that occur once.
 
 Letters are predicted bit by bit. Counts in hashed contexts of different lengths vote; weights, gated
-by the bit's place, add up the votes in the logistic domain and are updated online, and a last
-table refines the result where it was off. The tables of counts and the number of words that
-tune the weights grow with the square root of the vocabulary: the table grows with the corpus
-and still fits every task.
+by the bit's place, add up the votes in the logistic domain, and a last table refines the result
+where it was off. Counts, weights and the last table are all fitted to every learned word: tasks add
+up what their letters say, and only these sums leave them. The tables of counts grow with the
+square root of the vocabulary, so they grow with the corpus and still fit every task.
 
 The rest of every distinct word is scored once, in a vocabulary table. Words over a ``FREQUENT``-th
 of all tokens, at most that many, go to every task; the others are joined.
@@ -22,7 +22,7 @@ of all tokens, at most that many, go to every task; the others are joined.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +38,9 @@ from tonevol.session import materialize
 
 FREQUENT = 1 << 21
 STEPS = 33
+#: Every order's weight before anything is learned, and how many bits' worth of evidence stands for it.
+FIRST_WEIGHT, FIRST_TRUST = 0.35, 10.0
+PASSES = 4
 PIECE = 1 << 16
 END = 10  # Stands for the end of a text, as no word holds a line feed.
 SMALL = np.arange(256, dtype=np.uint8)
@@ -79,6 +82,12 @@ def _contexts(before: list[np.ndarray]) -> list[np.ndarray]:
 
 def rest_letters(words: pa.Array) -> Letters:
     """The letters of each word from the third on, and its closing space."""
+    letters, before = _rests(words)
+    return letters._replace(contexts=_contexts(before))
+
+
+def _rests(words: pa.Array) -> tuple[Letters, list[np.ndarray]]:
+    """The letters of ``rest_letters`` without contexts, and the first to fourth letter before each (plus 1; 0 for none)."""
     raw = words.cast(pa.binary()).to_pylist()
     sizes = np.array([len(w) for w in raw], dtype=np.int64) + 1
     values = np.frombuffer(b" ".join([*raw, b""]), dtype=np.uint8).astype(np.uint64)
@@ -90,7 +99,22 @@ def rest_letters(words: pa.Array) -> Letters:
         letters[places < order] = 0
         before.append(letters)
     rest = places >= 2
-    return Letters(values[rest], [c[rest] for c in _contexts(before)], places[rest], np.repeat(np.arange(len(raw)), sizes)[rest])
+    return Letters(values[rest], [], places[rest], np.repeat(np.arange(len(raw)), sizes)[rest]), [b[rest] for b in before]
+
+
+def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The letters of the rests of words as numbers, each with the four letters before it, and how often they occur."""
+    for batch in slices(batches, 10_000):
+        letters, before = _rests(batch["word"])
+        grams, n = np.unique(sum((b << np.uint64(9 * k) for k, b in enumerate(before)), letters.values << np.uint64(36)), return_counts=True)
+        yield pa.record_batch([pa.array(grams.astype(np.int64)), pa.array(n)], ["token", "n"])
+
+
+def gram_letters(grams: np.ndarray) -> Letters:
+    """The letters that ``_grams`` made numbers of."""
+    numbers = grams.astype(np.uint64)
+    before = [numbers >> np.uint64(9 * k) & np.uint64(511) for k in range(4)]
+    return Letters(numbers >> np.uint64(36), _contexts(before), np.sum([b > 0 for b in before], axis=0), np.arange(len(numbers)))
 
 
 def opening_letters(openings: np.ndarray) -> Letters:
@@ -137,7 +161,7 @@ class LetterModel:
 
     def __init__(self, counts: np.ndarray):
         self.counts = counts
-        self.weights = np.full((32, len(counts)), 0.35, dtype=np.float32)
+        self.weights = np.full((32, len(counts)), FIRST_WEIGHT, dtype=np.float32)
         self.refined = np.tile(np.linspace(-8, 8, STEPS, dtype=np.float32), (32, 1))
 
     def votes(self, slots: np.ndarray, own: np.ndarray | None = None) -> np.ndarray:
@@ -158,20 +182,38 @@ class LetterModel:
         total = np.clip(total, -8, 8)
         return total, gates * STEPS + np.rint((total + 8) * (STEPS - 1) / 16).astype(int)
 
-    def tune(self, groups: list[Letters], rounds: int = 3, step: float = 0.02) -> None:
-        """Update weights and refining table online, over small groups of letters that the counts include."""
-        for _ in range(rounds):
-            for letters in groups:
-                slots, bits, gates = letters.bits(self.counts.shape[2])
-                votes = self.votes(slots, bits)
-                mixed, cell = self.mixed(votes, gates)
-                off = bits - 1 / (1 + np.exp(-mixed))
-                seen = np.maximum(np.bincount(gates, minlength=32), 1)
-                for order in range(len(votes)):
-                    self.weights[:, order] += step * np.bincount(gates, off * votes[order], 32) / seen
-                table = self.refined.reshape(-1)
-                off = bits - 1 / (1 + np.exp(-table[cell]))
-                table += (0.5 * np.bincount(cell, off, len(table)) / (np.bincount(cell, minlength=len(table)) + 20)).astype(np.float32)
+    def slopes(self, slots: np.ndarray, bits: np.ndarray, gates: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """For each gate, how the log probability of bits that the counts include bends and (last column) rises with the weights."""
+        votes = self.votes(slots, bits)
+        total = self.mixed(votes, gates)[0].astype(float)
+        chance = 1 / (1 + np.exp(-total))
+        times = times * (np.abs(total) < 8)  # Beyond that, the sum no longer follows the weights.
+        bend, rise = times * chance * (1 - chance), times * (bits - chance)
+        out = np.empty((32, len(votes), len(votes) + 1))
+        for a, vote in enumerate(votes):
+            out[:, a, -1] = np.bincount(gates, rise * vote, 32)
+            for b in range(a + 1):
+                out[:, a, b] = out[:, b, a] = np.bincount(gates, bend * vote * votes[b], 32)
+        return out
+
+    def step(self, slopes: np.ndarray) -> None:
+        """Move the weights to where the log probability is greatest by these slopes."""
+        orders = self.weights.shape[1]
+        bend = slopes[:, :, :-1] + FIRST_TRUST * np.eye(orders)
+        rise = slopes[:, :, -1] - FIRST_TRUST * (self.weights - FIRST_WEIGHT)
+        # Sums differ in their last digits by the order of the tasks.
+        self.weights = np.round(self.weights + np.linalg.solve(bend, rise[:, :, None])[:, :, 0], 5).astype(np.float32)
+
+    def cells(self, slots: np.ndarray, bits: np.ndarray, gates: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """How many bits, and how many set ones, fall into each cell of the refining table."""
+        cell = self.mixed(self.votes(slots, bits), gates)[1]
+        return np.stack([np.bincount(cell, weight, self.refined.size) for weight in (times, times * bits)])
+
+    def refine(self, cells: np.ndarray) -> None:
+        """Set each cell to the log odds of its bits; those with few bits stay near the middle of their range."""
+        chance = 1 / (1 + np.exp(-self.refined.reshape(-1).astype(float)))
+        ones, every = cells[1] + 20 * chance, cells[0] + 20
+        self.refined = np.log(ones / (every - ones)).astype(np.float32).reshape(self.refined.shape)
 
     def log10_probability(self, letters: Letters, owners: int) -> np.ndarray:
         """The log10 probability of each owner's letters; 0 for an owner without any."""
@@ -204,45 +246,50 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                           ["token", "word", "n"])
 
 
-def _slot_counts(batches: Iterator[pa.RecordBatch], size: int, openings: bool) -> Iterator[pa.RecordBatch]:
-    """How often each slot saw a 0 and a 1: every known word counts once, every opening as often as it occurs."""
-    counts = np.zeros((4 if openings else 5, 2 * size))
-    for batch in slices(batches, 5000):
-        letters = opening_letters(batch["token"].to_numpy()) if openings else rest_letters(batch["word"])
-        times = batch["n"].to_numpy() if openings else np.ones(len(batch))
-        for piece in letters.pieces():
-            slots, bits, _ = piece.bits(size)
-            weights = np.repeat(times[piece.owners], 8)
-            for order, slot in enumerate(slots):
-                counts[order] += np.bincount(bits * np.int64(size) + slot, weights, 2 * size)
-    flat = counts.ravel()
-    used = np.flatnonzero(flat)
-    yield pa.record_batch([pa.array(used), pa.array(flat[used].astype(np.int64))], ["slot", "n"])
+def _total(rows: DataFrame, letters_of: Callable[[np.ndarray], Letters], size: int, shape: tuple[int, ...],
+           part: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``part`` over the slots, bits, gates and occurrences of the letters of all rows."""
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(math.prod(shape))
+        for batch in batches:
+            times = batch["n"].to_numpy()
+            for piece in letters_of(batch["token"].to_numpy()).pieces():
+                total += part(*piece.bits(size), np.repeat(times[piece.owners], 8)).ravel()
+        used = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(used), pa.array(total[used])], ["place", "value"])
 
+    found = rows.select("token", "n").mapInArrow(of_task, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    out = np.zeros(math.prod(shape))
+    out[found["place"].to_numpy()] = found["value"].to_numpy()
+    return out.reshape(shape)
 
-def fit_letters(rows: DataFrame, known: int, openings: bool) -> LetterModel:
-    """A model of the rest of known words, or of openings; ``known`` is the size of the vocabulary.
 
-    Weights are tuned on about 16 rows per square root of the vocabulary, openings as often as they occur.
+def fit_letters(rows: DataFrame, known: int, letters_of: Callable[[np.ndarray], Letters], orders: int) -> LetterModel:
+    """A model of the letters that ``letters_of`` makes of each ``token``, which occurs ``n`` times; ``known`` is the size of the vocabulary.
+
+    All rows are counted first. Then the weights take ``PASSES`` Newton steps, and the refining table is
+    set; each is a pass over all rows, with a bit's own occurrence left out of the counts.
     """
     size = 1 << math.ceil(math.log2(128 * math.sqrt(known) + 4096))
-    slots = (rows.mapInArrow(lambda it: _slot_counts(it, size, openings), "slot long, n long")
-             .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros((4 if openings else 5) * 2 * size, dtype=np.float32)
-    counts[slots["slot"].to_numpy()] = slots["n"].to_numpy()
-    model = LetterModel(counts.reshape(-1, 2, size))
-    weight = F.col("n") if openings else F.lit(1)
-    total = rows.agg(F.sum(weight)).first()[0] or 1
-    part = F.pmod(F.xxhash64("token"), F.lit(1_000_003)) / 1_000_003
-    taken = rows.select("token", "word", F.floor(weight * min(1.0, (16 * math.sqrt(known) + 1000) / total) + part).cast("int").alias("times"))
-    sample = sorted((r["token"], r["word"], r["times"]) for r in taken.where("times > 0").collect())
-    order = np.random.default_rng(5).permutation(np.repeat(np.arange(len(sample)), [r[2] for r in sample]))
-    groups = []
-    for at in range(0, len(order), 200):
-        chosen = [sample[i] for i in order[at: at + 200]]
-        letters = opening_letters(np.array([r[0] for r in chosen])) if openings else rest_letters(pa.array([r[1] for r in chosen], pa.binary()))
-        groups += letters.pieces()
-    model.tune(groups)
+
+    def counted(slots: np.ndarray, bits: np.ndarray, gates: np.ndarray, times: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(bits * np.int64(size) + slot, times, 2 * size) for slot in slots])
+
+    model = LetterModel(_total(rows, letters_of, size, (orders, 2, size), counted).astype(np.float32))
+    counts = rows.sparkSession.sparkContext.broadcast(model.counts)
+
+    def over_all(name: str, shape: tuple[int, ...]) -> np.ndarray:
+        weights = model.weights
+
+        def part(*letters: np.ndarray) -> np.ndarray:
+            own = LetterModel(counts.value)
+            own.weights = weights
+            return getattr(own, name)(*letters)
+        return _total(rows, letters_of, size, shape, part)
+
+    for _ in range(PASSES):
+        model.step(over_all("slopes", (32, orders, orders + 1)))
+    model.refine(over_all("cells", (2, 32 * STEPS)))
     return model
 
 
@@ -299,8 +346,10 @@ def text_scores(docs: DataFrame) -> DataFrame:
     found = words.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
     total, distinct = (found["n"] or 0) + ends, found["v"] + (ends > 0)
 
-    openings = spark.sparkContext.broadcast(fit_letters(counted.where("opening"), found["v"], True))
-    spelling = spark.sparkContext.broadcast(fit_letters(words.where("n > 0"), found["v"], False))
+    openings = spark.sparkContext.broadcast(fit_letters(materialize(counted.where("opening").select("token", "n"), "openings"),
+                                                        found["v"], opening_letters, 4))
+    grams = words.where("n > 0").select("word").mapInArrow(_grams, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    spelling = spark.sparkContext.broadcast(fit_letters(materialize(grams, "grams"), found["v"], gram_letters, 5))
     spelled = words.mapInArrow(lambda it: _spelled(it, spelling.value), "token long, start binary, n long, spelled double")
     # There are at most 65,792 beginnings of one or two bytes.
     starts = words.where("n > 0").groupBy("start").agg(F.sum("n").alias("started"), F.count_if(F.col("n") == 1).alias("once"))

@@ -3,6 +3,8 @@ import math
 
 import pytest
 
+from tonevol.plans import panel
+from tonevol.plans.capm import excess_returns
 from tonevol.plans.market import add_market_features
 from tonevol.sources.bars import latest_bars
 
@@ -70,3 +72,13 @@ def test_junk_in_number_columns_becomes_null(spark):
     rows = coerce_numeric(spark.createDataFrame([(1, "2.5"), (2, "n/a"), (3, "NaN"), (4, None)], "k int, v string"), ["v", "absent"])
     assert [tuple(r) for r in rows.orderBy("k").collect()] == [(1, 2.5), (2, None), (3, None), (4, None)]
     assert [r["k"] for r in drop_incomplete(rows, ["k", "v"]).collect()] == [1]
+
+
+def test_excess_returns_score_no_texts(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    whole = excess_returns(panel.clean_panel_of(spark, folder))
+    monkeypatch.setattr(panel, "built", lambda *_: None)
+    found = excess_returns(panel.clean_rows_of(spark, folder))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "EvalPython" not in plan and "tweet" not in plan
+    assert sorted(found.collect()) == sorted(whole.collect()) and whole.count() > 0

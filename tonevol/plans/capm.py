@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonevol import config
-from tonevol.plans.panel import clean_panel_of
+from tonevol.plans.panel import clean_rows_of
 from tonevol.plans.sentiment import scored_articles_of, ticker_news_sentiment_daily
 from tonevol.session import memo
 
@@ -96,7 +96,7 @@ def news_shock_event_study(ar: DataFrame, ticker_news: DataFrame, threshold: flo
 # ---------------------------------------------------------------- jobs
 
 def excess_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return memo(spark, data_dir, "excess_returns", lambda: excess_returns(clean_panel_of(spark, data_dir)))
+    return memo(spark, data_dir, "excess_returns", lambda: excess_returns(clean_rows_of(spark, data_dir)))
 
 
 def excess_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ import math
 
 import pytest
 
-from tonevol.plans import panel
+from tonevol.plans import causality, panel
 from tonevol.plans.capm import excess_returns
 from tonevol.plans.market import add_market_features
 from tonevol.sources.bars import latest_bars
@@ -82,3 +82,11 @@ def test_excess_returns_score_no_texts(spark, data_root, monkeypatch):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "EvalPython" not in plan and "tweet" not in plan
     assert sorted(found.collect()) == sorted(whole.collect()) and whole.count() > 0
+
+
+def test_granger_tests_score_articles_only(spark, data_root, monkeypatch):
+    monkeypatch.setattr(panel, "built", lambda *_: None)
+    monkeypatch.setattr(causality, "granger_tests", lambda clean: clean)
+    clean = causality.granger_tests_job(spark, f"{data_root}/sf0.001")
+    plan = clean.select("ticker", "date", causality.TONE, causality.VOLATILITY)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("EvalPython") == 1 and "tweet" not in plan

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tonevol import config
 from tonevol.functions.tails import f_upper_p
 from tonevol.operators.least_squares import residual_squares, triangular_factor
-from tonevol.plans.panel import clean_panel_of
+from tonevol.plans.panel import clean_rows_of
+from tonevol.session import materialize
 
 TONE, VOLATILITY = "polygon_sentiment_mean", "parkinson_vol"
 
@@ -25,8 +26,9 @@ def granger_tests(clean: DataFrame, benchmark: str = config.BENCHMARK, max_lag:
     by_date = Window.partitionBy("ticker").orderBy("date")
     days = clean.where(F.col("ticker") == benchmark).select(
         "ticker", "date", F.col(TONE).alias("s"), F.col(VOLATILITY).alias("v")).where("s IS NOT NULL AND v IS NOT NULL")
-    lagged = days.select(F.lit(1.0).alias("one"), *[
-        F.lag(series, k).over(by_date).alias(f"{series}{k}") for k in range(max_lag + 1) for series in "sv"])
+    # At most one row for each day of the calendar, read once for the counts and once for each lag.
+    lagged = materialize(days.select(F.lit(1.0).alias("one"), *[
+        F.lag(series, k).over(by_date).alias(f"{series}{k}") for k in range(max_lag + 1) for series in "sv"]), "lagged-days")
     counted = lagged.agg(*[F.count(f"s{lag}").alias(str(lag)) for lag in range(1, max_lag + 1)]).first()
     rows = []
     for lag in range(1, max_lag + 1):
@@ -47,4 +49,4 @@ def granger_tests(clean: DataFrame, benchmark: str = config.BENCHMARK, max_lag:
 
 def granger_tests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tests of news tone against benchmark volatility in both directions, at one to five lags."""
-    return granger_tests(clean_panel_of(spark, data_dir))
+    return granger_tests(clean_rows_of(spark, data_dir))
